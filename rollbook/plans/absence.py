@@ -226,13 +226,15 @@ def tester_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # oracle SQL for the default run instant (NOT EXISTS instead of a window)
 # ---------------------------------------------------------------------------------------
 
-def absence_streaks_sql(lag_days: int = 0) -> str:
-    anchor = f"DATE '2024-03-{15 - lag_days:02d}'"
+def absence_streaks_sql(lag_days: int = 0, day: str = "2024-03-15") -> str:
+    d = dt.date.fromisoformat(day)
+    anchor = f"DATE '{d - dt.timedelta(days=lag_days)}'"
+    low = f"DATE '{d - dt.timedelta(days=LOOKBACK_DAYS)}'"
     return f"""
 WITH marks AS (
   SELECT a.id, s.group_id, a.student_id, a.status, s.date_attendance AS d
   FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id
-  WHERE s.date_attendance BETWEEN DATE '2024-02-13' AND {anchor}
+  WHERE s.date_attendance BETWEEN {low} AND {anchor}
 ), kept AS (
   SELECT * FROM marks x
   WHERE x.group_id IN (SELECT group_id FROM course_times_tbl
@@ -248,5 +250,89 @@ HAVING count(*) >= 3
 """
 
 
+def absence_report_sql(day: str = "2024-03-15", instant: str = "2024-03-15 10:00:00",
+                       keep_all: bool = False) -> str:
+    from rollbook.plans.care import active_groups_sql
+    join = "LEFT JOIN" if keep_all else "JOIN"
+    return f"""
+WITH a AS ({active_groups_sql(day, instant)}), k AS ({absence_streaks_sql(0, day)})
+SELECT k.group_id, a.name, k.date_attendance, k.student_id, k.continuous_missing_count
+FROM k {join} a ON a.group_id = k.group_id
+"""
+
+
 ABSENCE_STREAKS_TODAY_SQL = absence_streaks_sql(0)
 ABSENCE_STREAKS_YESTERDAY_SQL = absence_streaks_sql(1)
+ABSENCE_REPORT_SQL = absence_report_sql()
+ABSENCE_REPORT_ALL_SQL = absence_report_sql(keep_all=True)
+
+_MARKS_SQL = """SELECT a.id, a.course_time_id, a.student_id, a.status, s.group_id, s.date_attendance
+FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id"""
+
+TRAILING_ABSENCE_RUN_SQL = f"""
+WITH m AS ({_MARKS_SQL} WHERE s.group_id IS NOT NULL)
+SELECT group_id, student_id, count(*) AS run_length, max(date_attendance) AS last_date,
+       min(id) AS first_id
+FROM m x
+WHERE NOT EXISTS (SELECT 1 FROM m p WHERE p.group_id = x.group_id AND p.student_id = x.student_id
+                  AND p.status = 1 AND p.id >= x.id)
+GROUP BY group_id, student_id HAVING count(*) >= 3
+"""
+
+RUNNING_PRESENCE_COUNT_SQL = """
+WITH marks AS (
+  SELECT a.id, s.group_id, a.student_id, a.status, s.date_attendance
+  FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id
+  WHERE s.date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15'
+), kept AS (
+  SELECT * FROM marks x
+  WHERE x.group_id IN (SELECT group_id FROM course_times_tbl
+                       WHERE group_id IS NOT NULL AND date_attendance = DATE '2024-03-15')
+    AND x.student_id IN (SELECT student_id FROM marks WHERE date_attendance = DATE '2024-03-15')
+)
+SELECT x.id, x.group_id, x.student_id, x.status, x.date_attendance,
+       (SELECT count(*) FROM kept p WHERE p.group_id = x.group_id AND p.student_id = x.student_id
+          AND p.status = 1 AND p.id >= x.id) AS presences_after
+FROM kept x
+"""
+
+STUDENTS_MARKED_ON_DAY_SQL = f"""
+SELECT DISTINCT student_id FROM ({_MARKS_SQL}) m WHERE date_attendance = DATE '2024-03-15'
+"""
+
+STREAK_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT continuous_missing_count, count(*) AS streaks, count(DISTINCT student_id) AS students
+FROM ({ABSENCE_STREAKS_TODAY_SQL}) k GROUP BY continuous_missing_count
+"""
+
+MULTI_GROUP_ABSENTEES_SQL = f"""
+SELECT student_id, count(DISTINCT group_id) AS groups, sum(continuous_missing_count) AS total_missing,
+       max(date_attendance) AS latest
+FROM ({ABSENCE_STREAKS_TODAY_SQL}) k GROUP BY student_id HAVING count(DISTINCT group_id) >= 2
+"""
+
+TESTER_STREAKS_SQL = f"""
+SELECT k.*, CASE WHEN u.id IS NULL THEN 'missing' WHEN u.is_tester IS NULL THEN 'unflagged'
+                 ELSE 'tester' END AS account
+FROM ({ABSENCE_STREAKS_TODAY_SQL}) k LEFT JOIN users u ON u.id = k.student_id
+WHERE u.id IS NULL OR u.is_tester IS NULL OR u.is_tester = 1
+"""
+
+
+def _inactive_sql() -> str:
+    from rollbook.plans.care import ACTIVE_GROUPS_SQL
+    return f"""
+SELECT k.*, EXISTS (SELECT 1 FROM community_groups g WHERE g.id = k.group_id) AS group_exists
+FROM ({ABSENCE_STREAKS_TODAY_SQL}) k
+WHERE k.group_id NOT IN (SELECT group_id FROM ({ACTIVE_GROUPS_SQL}) a)
+"""
+
+
+INACTIVE_GROUP_STREAKS_SQL = _inactive_sql()
+
+NEW_ABSENCE_CASES_SQL = f"""
+WITH today AS ({ABSENCE_REPORT_SQL}),
+     before AS ({absence_report_sql("2024-03-14", "2024-03-14 10:00:00")})
+SELECT * FROM today t
+WHERE NOT EXISTS (SELECT 1 FROM before b WHERE b.group_id = t.group_id AND b.student_id = t.student_id)
+"""

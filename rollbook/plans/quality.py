@@ -252,3 +252,22 @@ FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_
 WHERE s.date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15'
 GROUP BY a.student_id
 """
+
+
+def _group_rates_sql() -> str:
+    from rollbook.plans.care import ACTIVE_GROUPS_SQL
+    return f"""
+WITH a AS ({ACTIVE_GROUPS_SQL}),
+m AS (SELECT s.group_id, a.status FROM course_time_students_tbl a
+      JOIN course_times_tbl s ON s.id = a.course_time_id
+      WHERE s.date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15'),
+c AS (SELECT group_id, count(*) AS records, count(*) FILTER (WHERE status = 1) AS present
+      FROM m GROUP BY group_id)
+SELECT a.group_id, a.name, a.type, coalesce(c.records, 0) AS records,
+       coalesce(c.present, 0) AS present,
+       CASE WHEN coalesce(c.records, 0) > 0 THEN CAST(c.present AS DOUBLE) / c.records END AS present_rate
+FROM a LEFT JOIN c ON c.group_id = a.group_id
+"""
+
+
+GROUP_ATTENDANCE_RATES_SQL = _group_rates_sql()

@@ -11,6 +11,7 @@ replayed batch writes the same values again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +39,14 @@ class AttendanceSummaryStream:
         self.result_root = f"{self.state_root}/result"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = build_marks(batch, self.sessions)
-        marks.write.mode("overwrite").partitionBy("date_attendance") \
-            .parquet(f"{self.marks_root}/batch={batch_id}")
-        # the days one batch touches: at most one value per calendar day
-        days = [r[0] for r in self.spark.read.parquet(f"{self.marks_root}/batch={batch_id}")
-                .select("date_attendance").distinct().collect()]
+        marks = build_marks(batch, self.sessions).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            marks.write.mode("overwrite").partitionBy("date_attendance") \
+                .parquet(f"{self.marks_root}/batch={batch_id}")
+            # the days one batch touches: at most one value per calendar day
+            days = [r[0] for r in marks.select("date_attendance").distinct().collect()]
+        finally:
+            marks.unpersist()
         if not days:
             return
         stored = self.spark.read.parquet(self.marks_root) \
