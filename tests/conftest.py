@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from rollbook.session import build_session  # noqa: E402
+from rollbook.session import build_session
 
 TABLES = ("community_groups", "users", "community_group_users", "course_times_tbl",
           "course_time_students_tbl", "console_pages", "absence_log")
