@@ -111,6 +111,7 @@ def score(model: RiskModel, tables: SchoolTables, clock: RunClock) -> DataFrame:
 
 
 def absence_risk_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Risk scores of students likely to start a three-record streak in the coming week."""
     tables, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     model, _ = train(tables, clock)
     return score(model, tables, clock)

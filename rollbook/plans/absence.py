@@ -147,39 +147,47 @@ def _att_sessions(spark: SparkSession, root: str):
 
 
 def absence_streaks_today(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Current absence streaks of three or more marks, anchored on the run day."""
     a, s = _att_sessions(spark, root)
     return build_absence_streaks(a, s, RunClock.at(as_of), lag_days=0)
 
 
 def absence_streaks_yesterday(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The same streak query anchored one day earlier, as run by hand for a missed day."""
     a, s = _att_sessions(spark, root)
     return build_absence_streaks(a, s, RunClock.at(as_of), lag_days=1)
 
 
 def absence_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The published absence report: today's streaks in active groups, with the group name."""
     return absence_report_for(SchoolTables.read(spark, root), RunClock.at(as_of))
 
 
 def absence_report_all(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Today's streaks with the group name, inactive groups included."""
     return absence_report_for(SchoolTables.read(spark, root), RunClock.at(as_of), keep_all=True)
 
 
 def running_presence_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per lookback mark, the presences of its student in that group at or after it in entry order."""
     a, s = _att_sessions(spark, root)
     return build_running_presence_count(build_lookback_marks(a, s, RunClock.at(as_of)))
 
 
 def trailing_absence_run(spark: SparkSession, root: str, min_length: int = MIN_STREAK) -> DataFrame:
+    """The current absence run at the end of every pair's whole history, without date window."""
     a, s = _att_sessions(spark, root)
     return build_trailing_absence_run(a, s, min_length)
 
 
 def students_marked_on_day(spark: SparkSession, root: str, day="2024-03-15") -> DataFrame:
+    """Students with any attendance record on the run day, in any group."""
     a, s = _att_sessions(spark, root)
     return build_students_marked_on_day(a, s, parse_date(day))
 
 
 def inactive_group_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Today's streaks that the published report leaves out because their group is not active."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     active = build_active_groups(t.groups, t.users, t.memberships, clock)
     streaks = build_absence_streaks(t.attendance, t.sessions, clock)
@@ -190,6 +198,7 @@ def inactive_group_streaks(spark: SparkSession, root: str, as_of=None) -> DataFr
 
 
 def new_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Report entries that were not in the previous day's report, for follow-up calls."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     today = absence_report_for(t, clock)
     before = absence_report_for(t, clock.minus_days(1)).select("group_id", "student_id")
@@ -197,11 +206,13 @@ def new_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def streak_length_distribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How many of today's streaks have each length."""
     return absence_streaks_today(spark, root, as_of).groupBy("continuous_missing_count").agg(
         F.count(F.lit(1)).alias("streaks"), F.countDistinct("student_id").alias("students"))
 
 
 def multi_group_absentees(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Students on a current streak in two or more groups at once."""
     per_student = absence_streaks_today(spark, root, as_of).groupBy("student_id").agg(
         F.countDistinct("group_id").alias("groups"),
         F.sum("continuous_missing_count").cast("long").alias("total_missing"),
@@ -210,6 +221,7 @@ def multi_group_absentees(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 
 def tester_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Today's streaks of test or unflagged accounts, which the report does not filter out."""
     a, s = _att_sessions(spark, root)
     streaks = build_absence_streaks(a, s, RunClock.at(as_of))
     users = read_table(spark, root, "users").select(F.col("id").alias("student_id"), "is_tester",

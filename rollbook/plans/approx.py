@@ -44,12 +44,14 @@ def build_top_absent_students(attendance: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_absent_students_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct absent students per session day over the whole history."""
     marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
                         read_table(spark, root, "course_times_tbl"))
     return build_approx_absent_students_per_day(marks)
 
 
 def approx_absence_rate_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate quantiles of students' lookback absence rates, for alert thresholds."""
     rates = build_student_absence_rates(read_table(spark, root, "course_time_students_tbl"),
                                         read_table(spark, root, "course_times_tbl"),
                                         RunClock.at(as_of))
@@ -57,4 +59,5 @@ def approx_absence_rate_quantiles(spark: SparkSession, root: str, as_of=None) ->
 
 
 def approx_top_absent_students(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Students with the most absence records over the whole history, found approximately."""
     return build_top_absent_students(read_table(spark, root, "course_time_students_tbl"), k)

@@ -118,10 +118,12 @@ def build_care_report_backfill(tables: SchoolTables, first_day, last_day, time_o
 
 def absence_backfill(spark: SparkSession, root: str, first_day="2024-02-15", last_day="2024-03-15",
                      time_of_day=None) -> DataFrame:
+    """The absence reports of every run day of a range, computed in one job."""
     return build_absence_backfill(SchoolTables.read(spark, root), first_day, last_day, time_of_day)
 
 
 def care_report_backfill(spark: SparkSession, root: str, first_day="2024-01-01",
                          last_day="2024-03-15", time_of_day=None) -> DataFrame:
+    """The care reports of every run day of a range, computed in one job."""
     return build_care_report_backfill(SchoolTables.read(spark, root), first_day, last_day, time_of_day)
 

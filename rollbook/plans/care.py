@@ -169,62 +169,75 @@ def build_upcoming_care_milestones(active: DataFrame, sessions: DataFrame,
 # ---------------------------------------------------------------------------------------
 
 def group_headcounts(spark: SparkSession, root: str) -> DataFrame:
+    """Counted (non-tester) member rows of every group that has any, active or not."""
     return build_group_headcounts(read_table(spark, root, "users"),
                                   read_table(spark, root, "community_group_users"))
 
 
 def active_groups(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Groups active at the run instant, with their counted headcount."""
     t = SchoolTables.read(spark, root)
     return build_active_groups(t.groups, t.users, t.memberships, RunClock.at(as_of))
 
 
 def session_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Sessions per valid group dated on or before the run day."""
     return build_session_counts(read_table(spark, root, "course_times_tbl"), RunClock.at(as_of))
 
 
 def care_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The care report: active groups with session count and customer-care milestone."""
     return care_report_for(SchoolTables.read(spark, root), RunClock.at(as_of))
 
 
 def groups_without_sessions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Active groups left out of the care report because they have no session through the run day."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     active = build_active_groups(t.groups, t.users, t.memberships, clock)
     return build_groups_without_sessions(active, build_session_counts(t.sessions, clock))
 
 
 def care_stage_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Care-report groups per product type and milestone, for a quick look at the team's load."""
     return build_care_stage_counts(care_report(spark, root, as_of))
 
 
 def care_stage_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Groups whose milestone on the run day differs from the day before: the new calls to make."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     return build_care_stage_entries(care_report_for(t, clock), care_report_for(t, clock.minus_days(1)))
 
 
 def care_worklist(spark: SparkSession, root: str, as_of=None, stage: int = 1) -> DataFrame:
+    """The care report numbered in call order within each milestone."""
     return build_care_worklist(care_report(spark, root, as_of), stage)
 
 
 def report_preview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The first rows of the care report by group id."""
     return build_report_preview(care_report(spark, root, as_of))
 
 
 def milestone_all_groups(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The milestone of every group with sessions, active or not, from its type and session count."""
     counts = build_session_counts(read_table(spark, root, "course_times_tbl"), RunClock.at(as_of))
     return build_milestone_all_groups(read_table(spark, root, "community_groups"), counts)
 
 
 def active_group_members(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The counted members of every active group, as the care team's call list."""
     t = SchoolTables.read(spark, root)
     active = build_active_groups(t.groups, t.users, t.memberships, RunClock.at(as_of))
     return build_active_group_members(active, t.users, t.memberships)
 
 
 def groups_meeting_on_day(spark: SparkSession, root: str, day="2024-03-15") -> DataFrame:
+    """Groups with a class session on the run day."""
     return build_groups_meeting_on_day(read_table(spark, root, "course_times_tbl"), parse_date(day))
 
 
 def upcoming_care_milestones(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per active group, the first scheduled session after the run day at which it reaches a milestone."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     active = build_active_groups(t.groups, t.users, t.memberships, clock)
     return build_upcoming_care_milestones(active, t.sessions, clock)

@@ -27,10 +27,12 @@ def build_log_rerun_duplicates(log: DataFrame) -> DataFrame:
 
 
 def chronic_absentees_from_log(spark: SparkSession, root: str, min_days: int = 5) -> DataFrame:
+    """Students who keep reappearing in the absence history, for escalation."""
     return build_chronic_absentees(read_table(spark, root, "absence_log"), min_days)
 
 
 def log_rerun_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """History rows that occur more than once, as left by repeated runs of one day."""
     return build_log_rerun_duplicates(read_table(spark, root, "absence_log"))
 
 

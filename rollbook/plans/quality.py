@@ -146,45 +146,53 @@ def quarantine(df: DataFrame, target: str) -> DataFrame:
 
 
 def orphan_attendance_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Quarantine attendance records whose session does not exist; every report drops them silently."""
     rows = build_orphan_attendance_records(read_table(spark, root, "course_time_students_tbl"),
                                            read_table(spark, root, "course_times_tbl"))
     return quarantine(rows, target or fresh_folder(spark, "quarantine-orphan-attendance"))
 
 
 def invalid_session_groups(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Sessions whose group is NULL, 0, -1 or missing, which the session counts leave out."""
     rows = build_invalid_session_groups(read_table(spark, root, "course_times_tbl"),
                                         read_table(spark, root, "community_groups"))
     return quarantine(rows, target or fresh_folder(spark, "quarantine-session-groups"))
 
 
 def duplicate_attendance_records(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions where one student has more than one record; streaks count each as an absence."""
     return build_duplicate_attendance_records(read_table(spark, root, "course_time_students_tbl"))
 
 
 def out_of_order_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Marks entered before an earlier-dated mark of the same pair, which the entry-order streaks misread."""
     marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
                         read_table(spark, root, "course_times_tbl"))
     return build_out_of_order_marks(marks)
 
 
 def membership_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per group: membership rows that repeat, point to deleted accounts or to testers, beside the counted rows."""
     return build_membership_quality(read_table(spark, root, "users"),
                                     read_table(spark, root, "community_group_users"))
 
 
 def attendance_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Present and absent counts per group and session day."""
     marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
                         read_table(spark, root, "course_times_tbl"))
     return build_attendance_daily_summary(marks)
 
 
 def student_absence_rates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each student's absence rate over the lookback, across all of their groups."""
     return build_student_absence_rates(read_table(spark, root, "course_time_students_tbl"),
                                        read_table(spark, root, "course_times_tbl"),
                                        RunClock.at(as_of))
 
 
 def group_attendance_rates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each group's attendance rate over the lookback."""
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     active = build_active_groups(t.groups, t.users, t.memberships, clock)
     return build_group_attendance_rates(active, t.attendance, t.sessions, clock)

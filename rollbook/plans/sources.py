@@ -46,10 +46,12 @@ def write_marks(marks: DataFrame, target: str) -> None:
 
 
 def read_marks(spark: SparkSession, target: str) -> DataFrame:
+    """Read a stored marks table."""
     return read_merged(spark, target, MARK_COLUMNS)
 
 
 def attendance_marks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Attendance records with their session's group and date, stored partitioned by date."""
     target = target or fresh_folder(spark, "attendance-marks")
     marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
                         read_table(spark, root, "course_times_tbl"))
