@@ -53,27 +53,23 @@ def build_duplicate_attendance_records(attendance: DataFrame) -> DataFrame:
 def build_out_of_order_marks(marks: DataFrame) -> DataFrame:
     """Marks with another mark of the same pair dated later but entered earlier (smaller id).
 
-    Candidates are found without comparing marks pairwise: per pair and date the smallest and
-    largest ids are aggregated, and windows over a pair's dates (at most one row per day)
-    give, for each date, the smallest id dated after it and the largest id dated before it.
-    A mark can only be late-entered-against if its id exceeds the first; a mark can only be
-    an early entry of a later date if its id is below the second. The two candidate sets are
-    then joined on the pair, keeping exactly the (mark, earlier-entered later mark) pairs, so
-    the join's output is the counted relation itself.
+    Candidates are found without comparing marks pairwise. One window pass over each
+    (group, student) pair, ordered by day, gives every mark the smallest id dated after its
+    day and the largest id dated before it (RANGE frames, so marks of the same day never
+    count). A mark can only have a later-dated, earlier-entered partner if its id exceeds the
+    first bound, and it can only be such a partner if its id is below the second. The two
+    candidate sets are then joined on the pair, and the join keeps exactly the counted
+    (mark, partner) relation. Every step after the window's shuffle keeps the pair
+    partitioning, so the plan shuffles the marks once.
     """
     keys = ["group_id", "student_id"]
     m = marks.where(F.col("group_id").isNotNull()).select(
-        "id", *keys, "date_attendance", "status")
-    per_date = m.groupBy(*keys, "date_attendance").agg(F.min("id").alias("_min_id"),
-                                                       F.max("id").alias("_max_id"))
-    after = Window.partitionBy(*keys).orderBy(F.col("date_attendance").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*keys).orderBy(F.col("date_attendance").asc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    bounds = per_date.select(*keys, "date_attendance",
-                             F.min("_min_id").over(after).alias("_min_after"),
-                             F.max("_max_id").over(before).alias("_max_before"))
-    tagged = m.join(bounds, keys + ["date_attendance"], "inner")
+        "id", *keys, "date_attendance", "status", F.unix_date("date_attendance").alias("_day"))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    tagged = m.select(
+        "*",
+        F.min("id").over(by_day.rangeBetween(1, Window.unboundedFollowing)).alias("_min_after"),
+        F.max("id").over(by_day.rangeBetween(Window.unboundedPreceding, -1)).alias("_max_before"))
     late = tagged.where(F.col("id") > F.col("_min_after")) \
         .select("id", *keys, "date_attendance", "status").distinct()
     early = tagged.where(F.col("id") < F.col("_max_before")).select(
