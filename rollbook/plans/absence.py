@@ -60,16 +60,33 @@ def lookback_sessions(sessions: DataFrame, clock: RunClock, lag_days: int = 0,
     return sessions.where(in_lookback(F.col("date_attendance"), clock, lookback_days, lag_days))
 
 
+def anchor_day_groups(sessions: DataFrame, clock: RunClock, lag_days: int = 0) -> DataFrame:
+    """Distinct groups with a session on the anchor day ``D - lag_days``."""
+    anchor = clock.date(lag_days)
+    return sessions.where((F.col("date_attendance") == anchor)
+                          & F.col("group_id").isNotNull()).select("group_id").distinct()
+
+
+def anchor_day_students(marks: DataFrame, clock: RunClock, lag_days: int = 0) -> DataFrame:
+    """Distinct students with a mark on the anchor day, in any group."""
+    anchor = clock.date(lag_days)
+    return marks.where(F.col("date_attendance") == anchor).select("student_id").distinct()
+
+
 def keep_anchor_marks(marks: DataFrame, sessions: DataFrame, clock: RunClock,
                       lag_days: int = 0) -> DataFrame:
     """Marks (already cut to the lookback) whose group meets on the anchor day and whose
-    student has a mark that day in any group; two independent semi-joins."""
-    anchor = clock.date(lag_days)
-    day_groups = sessions.where((F.col("date_attendance") == anchor)
-                                & F.col("group_id").isNotNull()).select("group_id").distinct()
-    day_students = marks.where(F.col("date_attendance") == anchor).select("student_id").distinct()
-    return marks.join(day_groups, "group_id", "left_semi") \
-        .join(day_students, "student_id", "left_semi")
+    student has a mark that day in any group.
+
+    The group test is a semi-join, which the planner moves onto the sessions side of the
+    marks join, where it shrinks the sessions before they are joined. The student test is an
+    inner join with the distinct anchor-day students; as a semi-join the planner would move
+    it below the marks join as well, and shuffle the whole attendance table by student
+    before the lookback cuts it down.
+    """
+    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
+    return in_groups.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
+        .select(*marks.columns)
 
 
 def build_lookback_marks(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
@@ -90,8 +107,17 @@ def streaks_of(kept: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
 def build_absence_streaks(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
                           lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS,
                           min_length: int = MIN_STREAK) -> DataFrame:
-    kept = build_lookback_marks(attendance, sessions, clock, lag_days, lookback_days)
-    return streaks_of(kept, min_length)
+    """Current absence streaks at anchor ``D - lag_days``.
+
+    Both day tests keep or drop whole (group, student) pairs, so they commute with the
+    per-pair streak: the group test cuts the sessions before the marks join, and the student
+    test is applied to the streaks (one row per pair) instead of to every mark.
+    """
+    marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
+    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
+    streaks = streaks_of(in_groups, min_length)
+    return streaks.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
+        .select(*STREAK_COLUMNS)
 
 
 def build_absence_report(active: DataFrame, streaks: DataFrame, keep_all: bool = False) -> DataFrame:
