@@ -106,14 +106,20 @@ def streaks_of(kept: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
 
 def build_absence_streaks(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
                           lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS,
-                          min_length: int = MIN_STREAK) -> DataFrame:
+                          min_length: int = MIN_STREAK, marks: DataFrame | None = None) -> DataFrame:
     """Current absence streaks at anchor ``D - lag_days``.
 
+    ``marks`` is an optional stored marks table partitioned by date; when given, the lookback
+    is a partition filter on it and the attendance table is not read at all.
+
     Both day tests keep or drop whole (group, student) pairs, so they commute with the
     per-pair streak: the group test cuts the sessions before the marks join, and the student
     test is applied to the streaks (one row per pair) instead of to every mark.
     """
-    marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
+    if marks is None:
+        marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
+    else:
+        marks = marks.where(in_lookback(F.col("date_attendance"), clock, lookback_days, lag_days))
     in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
     streaks = streaks_of(in_groups, min_length)
     return streaks.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
@@ -132,7 +138,7 @@ def build_absence_report(active: DataFrame, streaks: DataFrame, keep_all: bool =
 
 def absence_report_for(tables: SchoolTables, clock: RunClock, keep_all: bool = False) -> DataFrame:
     active = build_active_groups(tables.groups, tables.users, tables.memberships, clock)
-    streaks = build_absence_streaks(tables.attendance, tables.sessions, clock)
+    streaks = build_absence_streaks(tables.attendance, tables.sessions, clock, marks=tables.marks)
     return build_absence_report(active, streaks, keep_all)
 
 

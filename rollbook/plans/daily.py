@@ -17,6 +17,7 @@ the first incomplete day and never appends a day twice.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, day_range, parse_date
 from rollbook.plans.absence import (LOOKBACK_DAYS, REPORT_COLUMNS, build_absence_report,
-                                   build_absence_streaks)
+                                   build_absence_streaks, build_marks)
 from rollbook.plans.care import CARE_REPORT_COLUMNS, build_active_groups, build_care_report, \
     build_session_counts
-from rollbook.sinks.storage import fresh_folder, list_children
+from rollbook.plans.sources import write_marks
+from rollbook.sinks.storage import fresh_folder, list_children, remove_folder
 from rollbook.sinks.tables import (append_history, append_rows, read_history, read_snapshot,
                                    replace_history_day, with_run_date, write_snapshot)
-from rollbook.sources.tables import SchoolTables
+from rollbook.sources.tables import SchoolTables, read_marks_store
 
 CARE_SNAPSHOT = "care_snapshot"
 ABSENCE_SNAPSHOT = "absence_snapshot"
@@ -47,8 +49,8 @@ def build_reports(tables: SchoolTables, clock: RunClock) -> tuple[DataFrame, Dat
     """(active groups, care report, absence report) for one run, sharing one active-group plan."""
     active = build_active_groups(tables.groups, tables.users, tables.memberships, clock)
     care = build_care_report(active, build_session_counts(tables.sessions, clock))
-    absence = build_absence_report(active, build_absence_streaks(tables.attendance,
-                                                                 tables.sessions, clock))
+    absence = build_absence_report(active, build_absence_streaks(
+        tables.attendance, tables.sessions, clock, marks=tables.marks))
     return active, care, absence
 
 
@@ -91,10 +93,15 @@ def publish(spark: SparkSession, tables: SchoolTables, clock: RunClock, out_root
     return with_run_date(appended.select(*REPORT_COLUMNS), clock.day)
 
 
-def daily_report_run(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
-    """Run the daily job; returns the rows it appended to the history."""
+def daily_report_run(spark: SparkSession, root: str, as_of=None, out_root: str | None = None,
+                     marks_path: str | None = None) -> DataFrame:
+    """Run the daily job; returns the rows it appended to the history.
+
+    With ``marks_path`` (a stored marks table), the absence report reads only the lookback's
+    date partitions of it instead of joining the whole attendance table to the sessions.
+    """
     out_root = out_root or fresh_folder(spark, "daily-run")
-    return publish(spark, SchoolTables.read(spark, root), RunClock.at(as_of), out_root)
+    return publish(spark, SchoolTables.read(spark, root, marks_path), RunClock.at(as_of), out_root)
 
 
 def report_set_publish(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
@@ -156,20 +163,19 @@ def replay_daily_runs(spark: SparkSession, root: str, out_root: str, first_day="
     if not todo:
         return 0
     tables = SchoolTables.read(spark, root)
-    # Only records of sessions inside the range's lookback can reach any day's report: keep
-    # that slice of the attendance table for all runs of this replay instead of rescanning it.
+    # Only records of sessions inside the range's lookback can reach any day's report. That
+    # slice is joined to its sessions once and written as a date-partitioned marks table in
+    # the shared work folder; each day then reads only its own lookback's partitions, and a
+    # lost executor costs no recomputation.
     window = tables.sessions.where(F.col("date_attendance").between(
         F.lit(todo[0] - dt.timedelta(days=LOOKBACK_DAYS)), F.lit(todo[-1])))
-    attendance = tables.attendance.join(window.select(F.col("id").alias("course_time_id")),
-                                        "course_time_id", "left_semi") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    tables = SchoolTables(tables.groups, tables.users, tables.memberships, tables.sessions, attendance)
-    ran = 0
+    marks_path = fresh_folder(spark, "replay-marks")
+    write_marks(build_marks(tables.attendance, window), marks_path)
     try:
-        ran = _replay(spark, tables, out_root, todo, time_of_day, max_days)
+        tables = replace(tables, marks=read_marks_store(spark, marks_path))
+        return _replay(spark, tables, out_root, todo, time_of_day, max_days)
     finally:
-        attendance.unpersist()
-    return ran
+        remove_folder(spark, marks_path)
 
 
 def _replay(spark, tables, out_root, todo, time_of_day, max_days) -> int:

@@ -56,3 +56,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job made itself with :func:`fresh_folder`."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -45,6 +45,13 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Attendance records joined to their session, as stored partitioned by session date.
+MARKS_SCHEMA = T.StructType([
+    T.StructField("id", L), T.StructField("course_time_id", L), T.StructField("student_id", L),
+    T.StructField("status", I), T.StructField("group_id", L),
+    T.StructField("date_attendance", T.DateType()),
+])
+
 # The five tables copied from the school's operational databases.
 SOURCE_TABLES = ("community_groups", "users", "community_group_users",
                  "course_times_tbl", "course_time_students_tbl")
@@ -54,6 +61,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_marks_store(spark: SparkSession, path: str) -> DataFrame:
+    """A stored marks table; filters on ``date_attendance`` prune its date partitions."""
+    return spark.read.schema(MARKS_SCHEMA).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
@@ -72,17 +84,22 @@ class SchoolTables:
     memberships: DataFrame
     sessions: DataFrame
     attendance: DataFrame
+    marks: DataFrame | None = None
     _spark: SparkSession | None = field(default=None, repr=False)
     _root: str | None = field(default=None, repr=False)
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "SchoolTables":
+    def read(cls, spark: SparkSession, root: str, marks_path: str | None = None) -> "SchoolTables":
+        """The five source tables under ``root``; with ``marks_path``, also a stored marks table
+        (written by ``attendance_marks``), which the absence reports then read instead of
+        joining the whole attendance table to the sessions."""
         return cls(
             groups=read_table(spark, root, "community_groups"),
             users=read_table(spark, root, "users"),
             memberships=read_table(spark, root, "community_group_users"),
             sessions=read_table(spark, root, "course_times_tbl"),
             attendance=read_table(spark, root, "course_time_students_tbl"),
+            marks=read_marks_store(spark, marks_path) if marks_path else None,
             _spark=spark, _root=root,
         )
 

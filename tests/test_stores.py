@@ -72,3 +72,35 @@ def test_saved_sql_matches_dataframe_query(spark):
         rows(care.session_counts(spark, root))
     assert rows(sources.saved_sql_run(spark, root, query="active_groups.sql")) == \
         rows(care.active_groups(spark, root))
+
+
+def test_reports_from_stored_marks_equal_reports_from_sources(spark):
+    from rollbook.functions.clock import RunClock
+    from rollbook.plans.absence import absence_report_for, build_absence_streaks
+    from rollbook.sources.tables import SchoolTables
+    for name in ("odd", "sf0.01"):
+        root = folder(name)
+        store = fresh_folder(spark, "test-marks")
+        sources.attendance_marks(spark, root, target=store)
+        plain, stored = SchoolTables.read(spark, root), SchoolTables.read(spark, root, store)
+        for lag in (0, 1):
+            clock = RunClock.at(None)
+            assert rows(build_absence_streaks(stored.attendance, stored.sessions, clock, lag,
+                                              marks=stored.marks)) == \
+                rows(build_absence_streaks(plain.attendance, plain.sessions, clock, lag))
+        assert rows(absence_report_for(stored, RunClock.at(None))) == \
+            rows(absence_report_for(plain, RunClock.at(None)))
+
+
+def test_stored_marks_read_only_the_lookback_days(spark):
+    from rollbook.functions.clock import RunClock
+    from rollbook.plans.absence import build_absence_streaks
+    from rollbook.sources.tables import SchoolTables
+    root = folder("sf0.001")
+    store = fresh_folder(spark, "test-marks")
+    sources.attendance_marks(spark, root, target=store)
+    t = SchoolTables.read(spark, root, store)
+    plan = build_absence_streaks(t.attendance, t.sessions, RunClock.at(None), marks=t.marks) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_attendance" in plan
+    assert "course_time_students_tbl" not in plan
