@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, in_lookback, parse_date
 from rollbook.operators.streaks import trailing_run
-from rollbook.plans.care import build_active_groups
+from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_groups
 from rollbook.sources.tables import SchoolTables, read_table
 
 STREAK_COLUMNS = ("date_attendance", "group_id", "student_id", "continuous_missing_count")
@@ -237,6 +237,57 @@ def new_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return today.join(before, ["group_id", "student_id"], "left_anti").select(*REPORT_COLUMNS)
 
 
+def build_closed_absence_cases(before: DataFrame, today: DataFrame, marks: DataFrame) -> DataFrame:
+    """Entries of the earlier report missing from today's, with ``came_back``: whether the
+    pair has a presence dated after the earlier streak's last date, up to today's marks."""
+    gone = before.join(today.select("group_id", "student_id"), ["group_id", "student_id"], "left_anti")
+    presences = marks.where(is_presence()).select("group_id", "student_id",
+                                                  F.col("date_attendance").alias("_present_on"))
+    came_back = gone.join(presences, ["group_id", "student_id"], "inner") \
+        .where(F.col("_present_on") > F.col("date_attendance")) \
+        .select("group_id", "student_id").distinct().withColumn("came_back", F.lit(True))
+    return gone.join(came_back, ["group_id", "student_id"], "left").select(
+        *REPORT_COLUMNS, F.coalesce("came_back", F.lit(False)).alias("came_back"))
+
+
+def closed_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Yesterday's report entries that left today's report, and whether the student came back.
+
+    The care team closes these follow-ups: ``came_back`` is true when the student has a
+    presence in that group dated after the streak's last date and no later than the run day;
+    otherwise the entry left for another reason (the group stopped meeting or expired).
+    """
+    t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
+    today = absence_report_for(t, clock)
+    before = absence_report_for(t, clock.minus_days(1))
+    marks = build_marks(t.attendance, lookback_sessions(t.sessions, clock))
+    return build_closed_absence_cases(before, today, marks)
+
+
+def build_group_absence_share(active: DataFrame, report: DataFrame) -> DataFrame:
+    """Per active group: counted headcount, students on a current streak and their share."""
+    on_streak = report.groupBy("group_id").agg(F.countDistinct("student_id").alias("students_on_streak"))
+    joined = active.select("group_id", "name", "type", "count_students") \
+        .join(on_streak, "group_id", "left")
+    n = F.coalesce("students_on_streak", F.lit(0).cast("long"))
+    return joined.select("group_id", "name", "type", "count_students", n.alias("students_on_streak"),
+                         (n.cast("double") / F.col("count_students")).alias("streak_share"))
+
+
+def group_absence_share(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per active group, how many of its counted students are on a current absence streak.
+
+    Classes where a large share of students stop coming are a teaching or schedule problem
+    rather than a set of individual cases, and the care team handles them as one. The share
+    can exceed 1: like the report, the streak count does not filter out testers or students
+    who are not members, while the headcount counts members who are not testers.
+    """
+    t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
+    active = build_active_groups(t.groups, t.users, t.memberships, clock)
+    streaks = build_absence_streaks(t.attendance, t.sessions, clock, marks=t.marks)
+    return build_group_absence_share(active, build_absence_report(active, streaks))
+
+
 def streak_length_distribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """How many of today's streaks have each length."""
     return absence_streaks_today(spark, root, as_of).groupBy("continuous_missing_count").agg(
@@ -380,3 +431,24 @@ WITH today AS ({ABSENCE_REPORT_SQL}),
 SELECT * FROM today t
 WHERE NOT EXISTS (SELECT 1 FROM before b WHERE b.group_id = t.group_id AND b.student_id = t.student_id)
 """
+
+CLOSED_ABSENCE_CASES_SQL = f"""
+WITH today AS ({ABSENCE_REPORT_SQL}),
+     before AS ({absence_report_sql("2024-03-14", "2024-03-14 10:00:00")}),
+     gone AS (SELECT * FROM before b WHERE NOT EXISTS (
+                SELECT 1 FROM today t WHERE t.group_id = b.group_id AND t.student_id = b.student_id))
+SELECT g.*, EXISTS (
+         SELECT 1 FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id
+         WHERE s.group_id = g.group_id AND a.student_id = g.student_id AND a.status = 1
+           AND s.date_attendance > g.date_attendance
+           AND s.date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15') AS came_back
+FROM gone g
+"""
+
+GROUP_ABSENCE_SHARE_SQL = f"""
+WITH a AS ({ACTIVE_GROUPS_SQL}), r AS ({ABSENCE_REPORT_SQL}),
+     n AS (SELECT group_id, count(DISTINCT student_id) AS students_on_streak FROM r GROUP BY group_id)
+SELECT a.group_id, a.name, a.type, a.count_students, coalesce(n.students_on_streak, 0) AS students_on_streak,
+       coalesce(n.students_on_streak, 0) / a.count_students AS streak_share
+FROM a LEFT JOIN n USING (group_id)
+"""

@@ -33,6 +33,8 @@ CASES = [
     ("tester_streaks", absence.tester_streaks, absence.TESTER_STREAKS_SQL),
     ("inactive_group_streaks", absence.inactive_group_streaks, absence.INACTIVE_GROUP_STREAKS_SQL),
     ("new_absence_cases", absence.new_absence_cases, absence.NEW_ABSENCE_CASES_SQL),
+    ("closed_absence_cases", absence.closed_absence_cases, absence.CLOSED_ABSENCE_CASES_SQL),
+    ("group_absence_share", absence.group_absence_share, absence.GROUP_ABSENCE_SHARE_SQL),
     ("orphan_attendance_records", quality.orphan_attendance_records,
      quality.ORPHAN_ATTENDANCE_RECORDS_SQL),
     ("invalid_session_groups", quality.invalid_session_groups, quality.INVALID_SESSION_GROUPS_SQL),
