@@ -1,12 +1,13 @@
 """Per group and day attendance counts, maintained while attendance records arrive as a stream.
 
 Records for any past day may arrive at any time, and the summary counts distinct students,
-which a streaming aggregate cannot merge. Each micro-batch therefore stores its marks under
-its batch id, partitioned by session date, and recomputes the summary of exactly the days
-it touched from all stored marks of those days (partition pruning reads only them). The
-result is partitioned by date too, and only the touched days are overwritten (dynamic
-partition overwrite). A day's summary is a function of the stored marks alone, so a
-replayed batch writes the same values again.
+which a streaming aggregate cannot merge. Each micro-batch therefore stores its marks
+partitioned by session date and then by its batch id (``date_attendance=D/batch=N``, written
+with dynamic partition overwrite, so a replayed batch replaces only its own files) and
+recomputes the summary of exactly the days it touched from all stored marks of those days;
+only those day folders are listed and read. The result is partitioned by date too, and only
+the touched days are overwritten. A day's summary is a function of the stored marks alone,
+so a replayed batch writes the same values again.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("absent", T.LongType()), T.StructField("students", T.LongType()),
 ])
 MARK_COLUMNS = ("id", "course_time_id", "student_id", "status", "group_id", "date_attendance")
+STORED_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("course_time_id", T.LongType()),
+    T.StructField("student_id", T.LongType()), T.StructField("status", T.IntegerType()),
+    T.StructField("group_id", T.LongType()), T.StructField("date_attendance", T.DateType()),
+    T.StructField("batch", T.LongType()),
+])
 
 
 class AttendanceSummaryStream:
@@ -39,19 +46,21 @@ class AttendanceSummaryStream:
         self.result_root = f"{self.state_root}/result"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = build_marks(batch, self.sessions).persist(StorageLevel.MEMORY_AND_DISK)
+        marks = build_marks(batch, self.sessions).withColumn("batch", F.lit(batch_id).cast("long")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            marks.write.mode("overwrite").partitionBy("date_attendance") \
-                .parquet(f"{self.marks_root}/batch={batch_id}")
             # the days one batch touches: at most one value per calendar day
             days = [r[0] for r in marks.select("date_attendance").distinct().collect()]
+            if not days:
+                return
+            marks.repartition("date_attendance").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("date_attendance", "batch").parquet(self.marks_root)
         finally:
             marks.unpersist()
-        if not days:
-            return
-        stored = self.spark.read.parquet(self.marks_root) \
-            .withColumn("date_attendance", F.col("date_attendance").cast("date")) \
-            .where(F.col("date_attendance").isin(days)).select(*MARK_COLUMNS)
+        day_folders = [f"{self.marks_root}/date_attendance={d.isoformat()}" for d in days]
+        stored = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.marks_root) \
+            .parquet(*day_folders).select(*MARK_COLUMNS)
         summary = build_attendance_daily_summary(stored)
         summary.repartitionByRange("date_attendance", "group_id").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic") \
