@@ -291,6 +291,38 @@ j AS (SELECT a.*, n.session_count FROM a JOIN n USING (group_id))
 SELECT j.*, CAST({CARE_STAGE_CASE_SQL} AS INTEGER) AS care_stage FROM j
 """
 
+def care_report_sql(day: str = "2024-03-15", instant: str = "2024-03-15 10:00:00") -> str:
+    """The care report's SQL for another run instant."""
+    next_day = dt.date.fromisoformat(day) + dt.timedelta(days=1)
+    return f"""
+WITH a AS ({active_groups_sql(day, instant)}),
+n AS (SELECT group_id, count(*) AS session_count FROM course_times_tbl
+      WHERE group_id > 0 AND date_attendance < DATE '{next_day}' GROUP BY group_id),
+j AS (SELECT a.*, n.session_count FROM a JOIN n USING (group_id))
+SELECT j.*, CAST({CARE_STAGE_CASE_SQL} AS INTEGER) AS care_stage FROM j
+"""
+
+
+CARE_STAGE_ENTRIES_SQL = f"""
+WITH t AS ({CARE_REPORT_SQL}), y AS ({care_report_sql("2024-03-14", "2024-03-14 10:00:00")})
+SELECT t.group_id, t.type, t.session_count, t.care_stage, y.care_stage AS previous_stage
+FROM t LEFT JOIN y ON y.group_id = t.group_id
+WHERE t.care_stage > 0 AND (y.group_id IS NULL OR y.care_stage <> t.care_stage)
+"""
+
+UPCOMING_CARE_MILESTONES_SQL = f"""
+WITH a AS ({ACTIVE_GROUPS_SQL}),
+d AS (SELECT group_id, date_attendance AS e, count(*) AS n FROM course_times_tbl
+      WHERE group_id > 0 GROUP BY group_id, date_attendance),
+c AS (SELECT group_id, e, sum(n) OVER (PARTITION BY group_id ORDER BY e) AS session_count FROM d),
+s AS (SELECT c.group_id, a.type, c.e AS stage_date, c.session_count,
+             CAST({CARE_STAGE_CASE_SQL} AS INTEGER) AS care_stage
+      FROM c JOIN a ON a.group_id = c.group_id WHERE c.e > DATE '2024-03-15'),
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY stage_date) AS rn
+      FROM s WHERE care_stage > 0)
+SELECT group_id, type, stage_date, session_count, care_stage FROM r WHERE rn = 1
+"""
+
 GROUPS_WITHOUT_SESSIONS_SQL = f"""
 WITH a AS ({ACTIVE_GROUPS_SQL}), n AS ({SESSION_COUNTS_SQL})
 SELECT * FROM a WHERE group_id NOT IN (SELECT group_id FROM n)

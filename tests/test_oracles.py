@@ -14,6 +14,8 @@ CASES = [
     ("group_headcounts", care.group_headcounts, care.GROUP_HEADCOUNTS_SQL),
     ("groups_without_sessions", care.groups_without_sessions, care.GROUPS_WITHOUT_SESSIONS_SQL),
     ("care_stage_counts", care.care_stage_counts, care.CARE_STAGE_COUNTS_SQL),
+    ("care_stage_entries", care.care_stage_entries, care.CARE_STAGE_ENTRIES_SQL),
+    ("upcoming_care_milestones", care.upcoming_care_milestones, care.UPCOMING_CARE_MILESTONES_SQL),
     ("report_preview", care.report_preview, care.REPORT_PREVIEW_SQL),
     ("milestone_all_groups", care.milestone_all_groups, care.MILESTONE_ALL_GROUPS_SQL),
     ("care_worklist", care.care_worklist, care.CARE_WORKLIST_SQL),
