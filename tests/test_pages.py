@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pytest
@@ -139,3 +140,61 @@ def test_cast_errors_flag_missing_and_bad_cells(spark):
     # row 0 has no vip_session/count_students header; row 1 has no th cells; row 2 is empty
     assert (0, "group_id", " 1 ") not in errors
     assert (1, "group_id", None) in errors and (2, "group_id", "") in errors
+
+
+STRICT = re.compile(r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$")
+# care milestones per product: (type, lowest count, highest count, stage), first match wins
+STAGE_RULES = [("vip1", 6, 6, 1), ("vip15", 6, 6, 1), ("matgoc", 3, 3, 1), ("captoc", 12, 12, 1),
+               ("vip1", 22, 22, 2), ("vip15", 28, 34, 2), ("matgoc", 8, 8, 2), ("captoc", 24, 24, 2),
+               ("vip1", 40, 40, 3), ("vip15", 40, 50, 3)]
+
+
+def strict(text):
+    return int(text.strip(" \t\r\n")) if text is not None and STRICT.match(text) else None
+
+
+def stage(kind, count):
+    for t, lo, hi, s in STAGE_RULES:
+        if kind == t and count is not None and lo <= count <= hi:
+            return s
+    return 0
+
+
+def pages_by_run(spark, root):
+    ok = {r["run_id"] for r in pages.run_scrape_status(spark, root).collect() if r["status"] == "ok"}
+    out = {}
+    for r in read_table(spark, root, "console_pages").collect():
+        if r["run_id"] in ok:
+            out.setdefault(r["run_id"], {}).setdefault(r["query_file"], []).append(parse(r["html"] or ""))
+    return out
+
+
+def cells(row, width):
+    return [row[i] if i < len(row) else None for i in range(width)]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_reports_from_pages_match_parser(spark, data):
+    root = folder(data)
+    care, absence = [], []
+    for run_id, by_file in pages_by_run(spark, root).items():
+        groups = [dict(zip(p.headers, cells(row, len(p.headers))))
+                  for p in by_file.get("groups.sql", []) for row in p.rows]
+        counts = [cells(row, 2) for p in by_file.get("session_counts.sql", []) for row in p.rows]
+        streaks = [cells(row, 4) for p in by_file.get("absence_streaks.sql", []) for row in p.rows]
+        for g in groups:
+            for group_id, n in counts:
+                if g["group_id"] is not None and g["group_id"] == group_id:
+                    session_count = strict(n)
+                    care.append((run_id, strict(g["group_id"]), g["name"], g["type"], g["vip_level"],
+                                 strict(g["vip_session"]), g["shift_type"], g["shift_time"],
+                                 g["start_date"], g["expired_date"], strict(g["count_students"]),
+                                 session_count, stage(g["type"], session_count)))
+            for day, group_id, student_id, length in streaks:
+                if g["group_id"] is not None and g["group_id"] == group_id:
+                    absence.append((run_id, group_id, g["name"], day, student_id, length))
+    got_care = [tuple(r) for r in pages.care_report_from_pages(spark, root).collect()]
+    got_absence = [tuple(r) for r in pages.absence_report_from_pages(spark, root).collect()]
+    assert sorted(got_care, key=repr) == sorted(care, key=repr)
+    assert sorted(got_absence, key=repr) == sorted(absence, key=repr)
+    assert care and absence
