@@ -1,39 +1,49 @@
 """Today's absence streaks, kept current while attendance records arrive as a stream.
 
-The attendance table is the stream; sessions are read whole. Each micro-batch:
+The attendance table is the stream; sessions are read whole. Records are joined to the
+sessions of the lookback window (a stream-static join; records of other days or without a
+session cannot affect today's streaks) and aggregated per (group, student) by a streaming
+aggregation, whose state lives in Spark's state store:
 
-1. joins its records to the sessions of the lookback window (records of other days or
-   without a session cannot affect today's streaks) and stores those marks under its batch
-   id;
-2. takes the students it touched: only their streaks can change, because a streak depends
-   on the student's own marks (their presences, and whether they have a mark on the run day);
-3. recomputes those students' streaks from all stored marks and writes the new result: the
-   previous result without those students plus their recomputed streaks.
+* ``last_presence``: the highest record id among the pair's presences;
+* ``absences``: the (id, date) of each of the pair's absences in the window, repeats kept;
+* ``marked_on_day``: whether the pair has a mark on the run day.
 
-A record arriving late can therefore end, shorten or create a streak. The store holds only
-lookback marks, so each batch's work is bounded by the window, not by the whole history.
-After the whole table has arrived the result equals the batch streak query.
+That state determines the pair's current run whatever order its records arrive in: the run
+is the absences whose id is above ``last_presence``. It is bounded by the pair's marks in
+the 32-day window. In update mode each micro-batch emits the state of the pairs it touched,
+written under the batch id; state and source offsets are committed with the checkpoint, so a
+replayed batch rewrites its own output and never applies a record twice. The current
+streaks are read from the newest state per pair: pairs with at least three absences after
+their last presence, whose group meets on the run day, and whose student has a mark that
+day in any group. Per batch, the work is proportional to the batch, not to the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook.functions.clock import RunClock
-from rollbook.plans.absence import build_marks, keep_anchor_marks, lookback_sessions, streaks_of
+from rollbook.plans.absence import (MIN_STREAK, STREAK_COLUMNS, anchor_day_groups, is_presence,
+                                   lookback_sessions)
+from rollbook.sinks.storage import list_children
 from rollbook.sources.tables import SCHEMAS
-from rollbook.streaming.batches import VersionedTable, file_stream, run_available
+from rollbook.streaming.batches import file_stream, run_available
 
 STREAK_SCHEMA = T.StructType([
     T.StructField("date_attendance", T.DateType()), T.StructField("group_id", T.LongType()),
     T.StructField("student_id", T.LongType()),
     T.StructField("continuous_missing_count", T.LongType()),
 ])
-MARK_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("course_time_id", T.LongType()),
-    T.StructField("student_id", T.LongType()), T.StructField("status", T.IntegerType()),
-    T.StructField("group_id", T.LongType()), T.StructField("date_attendance", T.DateType()),
+MARK = T.StructType([T.StructField("id", T.LongType()), T.StructField("date_attendance", T.DateType())])
+PAIR_STATE_SCHEMA = T.StructType([
+    T.StructField("group_id", T.LongType()), T.StructField("student_id", T.LongType()),
+    T.StructField("last_presence", T.LongType()),
+    T.StructField("absences", T.ArrayType(MARK)),
+    T.StructField("marked_on_day", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -42,27 +52,53 @@ class AbsenceStreakStream:
         self.spark = spark
         self.clock = RunClock.at(as_of)
         self.sessions = sessions
-        self.window_sessions = lookback_sessions(sessions, self.clock)
+        self.window_sessions = lookback_sessions(sessions, self.clock).select(
+            F.col("id").alias("course_time_id"), "group_id", "date_attendance")
         self.state_root = state_root.rstrip("/")
-        self.marks = VersionedTable(spark, f"{self.state_root}/marks", MARK_SCHEMA)
-        self.result = VersionedTable(spark, f"{self.state_root}/result", STREAK_SCHEMA)
+        self.pairs_root = f"{self.state_root}/pairs"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = build_marks(batch, self.window_sessions)
-        self.marks.write(marks, batch_id)
-        touched = self.marks.read(batch_id).select("student_id").distinct()
-        # every batch folder is this batch or an earlier, completed one
-        store = self.spark.read.parquet(self.marks.root).select(*MARK_SCHEMA.fieldNames())
-        kept = keep_anchor_marks(store.join(touched, "student_id", "left_semi"),
-                                 self.sessions, self.clock)
-        previous = self.result.latest_before(batch_id).join(touched, "student_id", "left_anti")
-        self.result.write(previous.unionByName(streaks_of(kept)), batch_id)
+    def pair_states(self, attendance: DataFrame) -> DataFrame:
+        """Streaming (group, student) state of the marks in the lookback window."""
+        marks = attendance.select("id", "course_time_id", "student_id", "status") \
+            .join(self.window_sessions, "course_time_id", "inner")
+        absent = F.coalesce(~is_presence(), F.lit(True))
+        return marks.groupBy("group_id", "student_id").agg(
+            F.max(F.when(is_presence(), F.col("id"))).alias("last_presence"),
+            F.collect_list(F.when(absent, F.struct("id", "date_attendance"))).alias("absences"),
+            F.max(F.col("date_attendance") == F.lit(self.clock.day)).alias("marked_on_day"))
+
+    def write_batch(self, states: DataFrame, batch_id: int) -> None:
+        states.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{self.pairs_root}/batch={batch_id}")
 
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"],
                              files_per_trigger)
-        run_available(stream.writeStream.foreachBatch(self.process),
-                      f"{self.state_root}/checkpoint")
+        writer = self.pair_states(stream).writeStream.outputMode("update") \
+            .foreachBatch(self.write_batch)
+        run_available(writer, f"{self.state_root}/checkpoint")
+
+    def latest_pairs(self) -> DataFrame:
+        """Per pair seen so far: its current run's length and last date, and the day flag."""
+        if not any(n.startswith("batch=") for n in list_children(self.spark, self.pairs_root)):
+            updates = self.spark.createDataFrame([], PAIR_STATE_SCHEMA)
+        else:
+            updates = self.spark.read.schema(PAIR_STATE_SCHEMA).parquet(self.pairs_root)
+        newest = updates.groupBy("group_id", "student_id").agg(
+            F.max_by(F.struct("last_presence", "absences", "marked_on_day"), "batch").alias("s"))
+        run = F.filter("s.absences", lambda m: F.col("s.last_presence").isNull()
+                       | (m["id"] > F.col("s.last_presence")))
+        return newest.select("group_id", "student_id",
+                             F.size(run).cast("long").alias("run_length"),
+                             F.array_max(F.transform(run, lambda m: m["date_attendance"])).alias("last_date"),
+                             F.col("s.marked_on_day").alias("marked_on_day"))
 
     def current(self) -> DataFrame:
-        return self.result.latest()
+        pairs = self.latest_pairs()
+        students = pairs.where(F.col("marked_on_day")).select("student_id").distinct()
+        runs = pairs.where(F.col("group_id").isNotNull()
+                           & (F.col("run_length") >= F.lit(MIN_STREAK))) \
+            .join(anchor_day_groups(self.sessions, self.clock), "group_id", "left_semi")
+        return runs.join(students, "student_id", "inner").select(
+            F.col("last_date").alias("date_attendance"), "group_id", "student_id",
+            F.col("run_length").alias("continuous_missing_count")).select(*STREAK_COLUMNS)
