@@ -1,9 +1,10 @@
 """Per-group session counts through the run day, maintained while sessions arrive as a stream.
 
 A streaming aggregation: Spark keeps the count per group in its state store (checkpointed
-with the stream's progress) and each micro-batch emits the complete, current table, which
-is written under the batch id. The result has one row per group, so re-emitting it is
-bounded by the number of groups.
+with the stream's progress). In update mode each micro-batch emits only the groups it
+changed, written under the batch id, so a batch costs in proportion to its own sessions,
+not to the number of groups. A replayed batch rewrites its own folder. The current counts
+are the newest row per group across the batch folders.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import types as T
 
 from rollbook.functions.clock import RunClock, dated_through
 from rollbook.sources.tables import SCHEMAS
-from rollbook.streaming.batches import VersionedTable, file_stream, run_available
+from rollbook.sinks.storage import list_children
+from rollbook.streaming.batches import file_stream, run_available
 
 COUNT_SCHEMA = T.StructType([T.StructField("group_id", T.LongType()),
                              T.StructField("session_count", T.LongType())])
+STORED_SCHEMA = T.StructType(COUNT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
 class SessionCountStream:
@@ -25,18 +28,25 @@ class SessionCountStream:
         self.spark = spark
         self.clock = RunClock.at(as_of)
         self.state_root = state_root.rstrip("/")
-        self.result = VersionedTable(spark, f"{self.state_root}/result", COUNT_SCHEMA)
+        self.result_root = f"{self.state_root}/result"
 
     def counts(self, sessions: DataFrame) -> DataFrame:
         rows = sessions.where((F.col("group_id") > 0)
                               & dated_through(F.col("date_attendance"), self.clock))
         return rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("session_count"))
 
+    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
+        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{self.result_root}/batch={batch_id}")
+
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, source_dir, SCHEMAS["course_times_tbl"], files_per_trigger)
-        writer = self.counts(stream).writeStream.outputMode("complete") \
-            .foreachBatch(lambda df, batch_id: self.result.write(df, batch_id))
+        writer = self.counts(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         run_available(writer, f"{self.state_root}/checkpoint")
 
     def current(self) -> DataFrame:
-        return self.result.latest()
+        if not any(n.startswith("batch=") for n in list_children(self.spark, self.result_root)):
+            return self.spark.createDataFrame([], COUNT_SCHEMA)
+        updates = self.spark.read.schema(STORED_SCHEMA).parquet(self.result_root)
+        return updates.groupBy("group_id").agg(
+            F.max_by("session_count", "batch").alias("session_count"))
