@@ -76,13 +76,21 @@ def build_absence_backfill(tables: SchoolTables, first_day, last_day, time_of_da
         "id", "group_id", "date_attendance",
         F.explode(_run_days_for(F.col("date_attendance"), first, last, lookback_days)).alias("run_date"))
     s = per_run.select(F.col("id").alias("course_time_id"), "group_id", "date_attendance", "run_date")
-    a = tables.attendance.select("id", "course_time_id", "student_id", "status")
+    in_range = sessions.where(F.col("date_attendance").between(F.lit(first), F.lit(last)))
+    if tables.marks is None:
+        a = tables.attendance.select("id", "course_time_id", "student_id", "status")
+        range_marks = build_marks(tables.attendance, in_range)
+    else:
+        # a stored marks table: only the date partitions of the range and its lookback are read
+        stored = tables.marks.where(F.col("date_attendance").between(
+            F.lit(first - dt.timedelta(days=lookback_days)), F.lit(last)))
+        a = stored.select("id", "course_time_id", "student_id", "status")
+        range_marks = stored.where(F.col("date_attendance").between(F.lit(first), F.lit(last)))
     marks = a.join(s, "course_time_id", "inner")
 
-    in_range = sessions.where(F.col("date_attendance").between(F.lit(first), F.lit(last)))
     day_groups = in_range.where(F.col("group_id").isNotNull()).select(
         F.col("date_attendance").alias("run_date"), "group_id").distinct()
-    day_students = build_marks(tables.attendance, in_range).select(
+    day_students = range_marks.select(
         F.col("date_attendance").alias("run_date"), "student_id").distinct()
     kept = marks.join(day_groups, ["run_date", "group_id"], "left_semi") \
         .join(day_students, ["run_date", "student_id"], "left_semi")
@@ -117,9 +125,14 @@ def build_care_report_backfill(tables: SchoolTables, first_day, last_day, time_o
 
 
 def absence_backfill(spark: SparkSession, root: str, first_day="2024-02-15", last_day="2024-03-15",
-                     time_of_day=None) -> DataFrame:
-    """The absence reports of every run day of a range, computed in one job."""
-    return build_absence_backfill(SchoolTables.read(spark, root), first_day, last_day, time_of_day)
+                     time_of_day=None, marks_path: str | None = None) -> DataFrame:
+    """The absence reports of every run day of a range, computed in one job.
+
+    With ``marks_path`` (a stored marks table) only the range's and its lookback's date
+    partitions are read, instead of joining the whole attendance table to the sessions.
+    """
+    return build_absence_backfill(SchoolTables.read(spark, root, marks_path), first_day, last_day,
+                                  time_of_day)
 
 
 def care_report_backfill(spark: SparkSession, root: str, first_day="2024-01-01",

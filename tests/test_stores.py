@@ -104,3 +104,12 @@ def test_stored_marks_read_only_the_lookback_days(spark):
         ._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_attendance" in plan
     assert "course_time_students_tbl" not in plan
+
+
+def test_backfill_from_stored_marks_equals_backfill_from_sources(spark):
+    from rollbook.plans import backfill
+    root = folder("odd")
+    store = fresh_folder(spark, "test-marks")
+    sources.attendance_marks(spark, root, target=store)
+    assert rows(backfill.absence_backfill(spark, root, marks_path=store)) == \
+        rows(backfill.absence_backfill(spark, root))
