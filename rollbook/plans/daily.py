@@ -17,6 +17,7 @@ the first incomplete day and never appends a day twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -59,6 +60,8 @@ def checked_reports(tables: SchoolTables, clock: RunClock):
 
     The reports are persisted so that the checks and the writes see the same rows and the
     sources are read once. Losing an executor only means recomputing its cached partitions.
+    Once the active groups are cached, the two reports are independent, so their jobs are
+    submitted from two threads and share the cluster instead of running one after the other.
     """
     active, care, absence = build_reports(tables, clock)
     active = active.persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,8 +70,10 @@ def checked_reports(tables: SchoolTables, clock: RunClock):
     try:
         if active.isEmpty():
             raise RunCheckFailed(f"no active groups at {clock.as_of.isoformat()}")
-        care_rows = care.count()      # evaluates the strict casts
-        absence_rows = absence.count()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            care_job = pool.submit(care.count)      # evaluates the strict casts
+            absence_job = pool.submit(absence.count)
+            care_rows, absence_rows = care_job.result(), absence_job.result()
     except Exception:
         for df in (care, absence, active):
             df.unpersist()
