@@ -137,3 +137,37 @@ def test_trailing_run_matches_backwards_loop(spark, data, min_length, partitions
     got = trailing_run(df, ["k"], "o", F.col("b"), "d", min_length=min_length,
                        first_name="first").collect()
     assert {r.k: (r.last_date, r.run_length, r.first) for r in got} == brute_force_run(rows, min_length)
+
+
+def test_closed_cases_flag_only_later_presences(spark):
+    from rollbook.plans.absence import REPORT_COLUMNS, build_closed_absence_cases
+    report = "group_id long, name string, date_attendance date, student_id long, continuous_missing_count long"
+    before = spark.createDataFrame([
+        (1, "A", day(1), 7, 3), (2, "B", day(1), 8, 4), (1, "A", day(1), 9, 3),
+        (3, "C", day(2), 10, 5), (1, "A", day(1), 11, 3), (1, "A", day(1), 12, 3)], report)
+    today = spark.createDataFrame([(1, "A", day(0), 9, 4)], report)
+    marks = spark.createDataFrame([
+        (200, 50, 7, 1, 1, day(0)),                            # came back today
+        (201, 51, 8, 0, 2, day(0)),                            # still absent, group left the report
+        (202, 52, 10, 1, 3, day(5)),                           # presence before the streak only
+        (203, 53, 11, 1, 1, day(1)),                           # presence on the streak's own day
+        (204, 54, 12, 1, 1, day(0)), (204, 54, 12, 1, 1, day(0)),  # repeated presence rows
+    ], "id long, course_time_id long, student_id long, status int, group_id long, date_attendance date")
+    got = {(r.group_id, r.student_id): r.came_back
+           for r in build_closed_absence_cases(before, today, marks).collect()}
+    assert got == {(1, 7): True, (2, 8): False, (3, 10): False, (1, 11): False, (1, 12): True}
+    assert build_closed_absence_cases(before, today, marks).count() == 5
+    assert build_closed_absence_cases(before, today, marks).columns == [*REPORT_COLUMNS, "came_back"]
+
+
+def test_group_absence_share_counts_distinct_students(spark):
+    from rollbook.plans.absence import build_group_absence_share
+    active = spark.createDataFrame([(1, "A", "vip1", 1), (2, "B", "captoc", 4), (3, "C", "kaiwa", 2)],
+                                   "group_id long, name string, type string, count_students long")
+    report = spark.createDataFrame([
+        (1, "A", day(0), 7, 3), (1, "A", day(0), 8, 3),        # two on a streak, one counted member
+        (2, "B", day(0), 9, 3), (2, "B", day(0), 9, 3),        # a repeated row is one student
+    ], "group_id long, name string, date_attendance date, student_id long, continuous_missing_count long")
+    got = {r.group_id: (r.students_on_streak, r.streak_share)
+           for r in build_group_absence_share(active, report).collect()}
+    assert got == {1: (2, 2.0), 2: (1, 0.25), 3: (0, 0.0)}
