@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import RunClock, in_lookback, parse_date
 from rollbook.operators.streaks import trailing_run
 from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_groups
-from rollbook.sources.tables import SchoolTables, read_table
+from rollbook.sources.tables import SchoolTables, read_marks_store, read_table
 
 STREAK_COLUMNS = ("date_attendance", "group_id", "student_id", "continuous_missing_count")
 REPORT_COLUMNS = ("group_id", "name", "date_attendance", "student_id", "continuous_missing_count")
@@ -46,6 +46,16 @@ def build_marks(attendance: DataFrame, sessions: DataFrame) -> DataFrame:
         "id", "course_time_id", "student_id", "status", "group_id", "date_attendance")
 
 
+def all_marks(spark: SparkSession, root: str, marks_path: str | None = None) -> DataFrame:
+    """Every mark of the whole history: the stored marks table when ``marks_path`` is given
+    (it holds exactly this join), otherwise attendance joined to the sessions."""
+    if marks_path:
+        return read_marks_store(spark, marks_path).select(
+            "id", "course_time_id", "student_id", "status", "group_id", "date_attendance")
+    return build_marks(read_table(spark, root, "course_time_students_tbl"),
+                       read_table(spark, root, "course_times_tbl"))
+
+
 def is_presence():
     return F.col("status") == F.lit(1)
 
@@ -155,13 +165,17 @@ def build_running_presence_count(kept: DataFrame) -> DataFrame:
                        F.sum(flag).over(w).cast("long").alias("presences_after"))
 
 
+def trailing_absence_run_of(marks: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
+    """Per (group, student) of ``marks``, the absence run at the end of its whole history."""
+    return trailing_run(marks.where(F.col("group_id").isNotNull()), ["group_id", "student_id"],
+                        "id", is_presence(), "date_attendance", min_length=min_length,
+                        length_name="run_length", date_name="last_date", first_name="first_id") \
+        .select("group_id", "student_id", "run_length", "last_date", "first_id")
+
+
 def build_trailing_absence_run(attendance: DataFrame, sessions: DataFrame,
                                min_length: int = MIN_STREAK) -> DataFrame:
-    marks = build_marks(attendance, sessions).where(F.col("group_id").isNotNull())
-    return trailing_run(marks, ["group_id", "student_id"], "id", is_presence(),
-                        "date_attendance", min_length=min_length, length_name="run_length",
-                        date_name="last_date", first_name="first_id") \
-        .select("group_id", "student_id", "run_length", "last_date", "first_id")
+    return trailing_absence_run_of(build_marks(attendance, sessions), min_length)
 
 
 def build_students_marked_on_day(attendance: DataFrame, sessions: DataFrame, day: dt.date) -> DataFrame:
@@ -206,10 +220,10 @@ def running_presence_count(spark: SparkSession, root: str, as_of=None) -> DataFr
     return build_running_presence_count(build_lookback_marks(a, s, RunClock.at(as_of)))
 
 
-def trailing_absence_run(spark: SparkSession, root: str, min_length: int = MIN_STREAK) -> DataFrame:
+def trailing_absence_run(spark: SparkSession, root: str, min_length: int = MIN_STREAK,
+                         marks_path: str | None = None) -> DataFrame:
     """The current absence run at the end of every pair's whole history, without date window."""
-    a, s = _att_sessions(spark, root)
-    return build_trailing_absence_run(a, s, min_length)
+    return trailing_absence_run_of(all_marks(spark, root, marks_path), min_length)
 
 
 def students_marked_on_day(spark: SparkSession, root: str, day="2024-03-15") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock
-from rollbook.plans.absence import build_marks, is_absence
+from rollbook.plans.absence import all_marks, is_absence
 from rollbook.plans.quality import build_student_absence_rates
 from rollbook.sources.tables import read_table
 
@@ -43,11 +43,10 @@ def build_top_absent_students(attendance: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("absences").desc(), F.col("student_id").asc()).limit(k)
 
 
-def approx_absent_students_per_day(spark: SparkSession, root: str) -> DataFrame:
+def approx_absent_students_per_day(spark: SparkSession, root: str,
+                                   marks_path: str | None = None) -> DataFrame:
     """Estimated distinct absent students per session day over the whole history."""
-    marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
-                        read_table(spark, root, "course_times_tbl"))
-    return build_approx_absent_students_per_day(marks)
+    return build_approx_absent_students_per_day(all_marks(spark, root, marks_path))
 
 
 def approx_absence_rate_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:

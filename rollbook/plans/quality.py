@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, in_lookback
-from rollbook.plans.absence import LOOKBACK_DAYS, build_marks, is_absence, is_presence
+from rollbook.plans.absence import LOOKBACK_DAYS, all_marks, build_marks, is_absence, is_presence
 from rollbook.plans.care import build_active_groups
 from rollbook.sinks.storage import fresh_folder
 from rollbook.sources.tables import SchoolTables, read_table
@@ -160,11 +160,9 @@ def duplicate_attendance_records(spark: SparkSession, root: str) -> DataFrame:
     return build_duplicate_attendance_records(read_table(spark, root, "course_time_students_tbl"))
 
 
-def out_of_order_marks(spark: SparkSession, root: str) -> DataFrame:
+def out_of_order_marks(spark: SparkSession, root: str, marks_path: str | None = None) -> DataFrame:
     """Marks entered before an earlier-dated mark of the same pair, which the entry-order streaks misread."""
-    marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
-                        read_table(spark, root, "course_times_tbl"))
-    return build_out_of_order_marks(marks)
+    return build_out_of_order_marks(all_marks(spark, root, marks_path))
 
 
 def membership_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -173,11 +171,9 @@ def membership_quality(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "community_group_users"))
 
 
-def attendance_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+def attendance_daily_summary(spark: SparkSession, root: str, marks_path: str | None = None) -> DataFrame:
     """Present and absent counts per group and session day."""
-    marks = build_marks(read_table(spark, root, "course_time_students_tbl"),
-                        read_table(spark, root, "course_times_tbl"))
-    return build_attendance_daily_summary(marks)
+    return build_attendance_daily_summary(all_marks(spark, root, marks_path))
 
 
 def student_absence_rates(spark: SparkSession, root: str, as_of=None) -> DataFrame:

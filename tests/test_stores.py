@@ -113,3 +113,13 @@ def test_backfill_from_stored_marks_equals_backfill_from_sources(spark):
     sources.attendance_marks(spark, root, target=store)
     assert rows(backfill.absence_backfill(spark, root, marks_path=store)) == \
         rows(backfill.absence_backfill(spark, root))
+
+
+def test_whole_history_jobs_from_stored_marks_equal_jobs_from_sources(spark):
+    from rollbook.plans import absence, approx, quality
+    root = folder("odd")
+    store = fresh_folder(spark, "test-marks")
+    sources.attendance_marks(spark, root, target=store)
+    for job in (absence.trailing_absence_run, quality.out_of_order_marks,
+                quality.attendance_daily_summary, approx.approx_absent_students_per_day):
+        assert rows(job(spark, root, marks_path=store)) == rows(job(spark, root)), job.__name__
