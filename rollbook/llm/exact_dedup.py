@@ -83,6 +83,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     maybe = probed.where("maybe").select("id", "length", "digest")
     groups = maybe.groupBy("digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(_preference(F.col("id"), F.col("length"))).alias("first"))
+    # The new key makes Spark deal the groups out again, so it may split a large group's rows.
+    groups = groups.withColumn("digest", F.concat("digest", F.lit("")))
     shared = maybe.join(groups, "digest").select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         F.col("id").eqNullSafe(F.col("first.id")).alias("kept"), F.col("digest").alias("text_sha256"))
