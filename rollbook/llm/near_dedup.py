@@ -7,10 +7,11 @@ is taken, arrivals later than the latest one kept cannot change anything, and th
 ends. Two texts agree in a component with the probability Jaccard similarity of their weights.
 
 Bands of the signature give candidates, and each candidate pair is verified by the Jaccard
-similarity of its shingle sets. Pairs within a band's bucket are not listed: all members are
-compared with the bucket's first one, and then only those that are in another class than it
-are compared with the rest. So a large group costs one comparison for each member, and every
-link between two classes that share a bucket is still examined.
+similarity of its shingle sets. Pairs within a band's bucket are not listed. All members are
+compared with the bucket's first one. If the bucket then still holds several classes, each
+member is compared with the first and the last member of every other class there. So a large
+group costs a few comparisons for each member. Other members of a class get their turn in the
+buckets of the other bands.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def shingles(text: str, hashes: dict) -> tuple[np.ndarray, np.ndarray, int]:
     words = np.array([hashes[w] for w in text.lower().split()], dtype=np.uint64)
     rolled = words[:max(1, len(words) - WORDS + 1)] if len(words) else words
     for i in range(1, min(WORDS, len(words))):
-        rolled = _mixed(rolled * np.uint64(3) + words[i:i + len(rolled)])
-    found, counts = np.unique(rolled, return_counts=True)
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(rolled)]
+    found, counts = np.unique(_mixed(rolled), return_counts=True)
     return found, counts, xxhash.xxh3_64_intdigest(words.tobytes())
 
 
@@ -71,7 +72,7 @@ def signature(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         draw = _mixed(found[:, None] + turns)
         gaps = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53) / weights[:, None]
         times = time[:, None] + np.cumsum(gaps, axis=1)
-        place = (_mixed(draw) % np.uint64(_COMPONENTS)).astype(np.intp)
+        place = (draw & np.uint64(0x7FF)).astype(np.intp) % _COMPONENTS  # bits that the gaps leave unused
         np.minimum.at(first, place.ravel(), times.ravel())
         row, column = np.nonzero(times == first[place])
         owner[place[row, column]] = found[row]
@@ -145,9 +146,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(classes.toDF("head", "head_class"), "head", "left") \
         .select("bucket", "id", "head", F.coalesce("class", "id").alias("class"),
                 F.coalesce("head_class", "head").alias("head_class"))
-    outside = known.where("class <> head_class").select("bucket", F.col("id").alias("a"), F.col("class").alias("class_a"))
-    others = known.where("id <> head").select("bucket", F.col("id").alias("b"), "class")
-    across = outside.join(others, "bucket").where("class_a <> class") \
+    known = known.checkpoint()
+    mixed = known.where("class <> head_class").select("bucket").distinct()
+    known = known.join(mixed, "bucket", "left_semi")
+    ends = known.groupBy("bucket", F.col("class").alias("class_a")).agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+        .select("bucket", "class_a", F.explode(F.array_distinct(F.array("low", "high"))).alias("a"))
+    others = known.where("id <> head").select("bucket", F.col("id").alias("b"), "class", "head")
+    across = ends.join(others, "bucket").where("class_a <> class AND a <> head") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = stars.unionByName(_verified(across, texts, similarity))
 
