@@ -106,7 +106,8 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
             counts = Counter()
             for text in batch["text"]:
                 counts.update(WordEnds.words(text or ""))
-            yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
+            yield pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object),
+                                "n": pd.Series(list(counts.values()), dtype="int64")})
 
     counts = docs.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
