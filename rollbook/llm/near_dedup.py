@@ -7,21 +7,27 @@ is taken, arrivals later than the latest one kept cannot change anything, and th
 ends. Two texts agree in a component with the probability Jaccard similarity of their weights.
 
 Bands of the signature give candidates, and each candidate pair is verified by the Jaccard
-similarity of its shingle sets. Pairs within a band's bucket are not listed. All members are
-compared with the bucket's first one. If the bucket then still holds several classes, each
-member is compared with the first and the last member of every other class there. So a large
-group costs a few comparisons for each member. Other members of a class get their turn in the
-buckets of the other bands.
+similarity of its shingle sets. The pairs within a band's bucket are not listed. Three steps
+find the links between classes without comparing the shingle sets of a whole group with each other:
+
+1. All members of a bucket are compared with its first one.
+2. Where a bucket still holds several classes, the members outside its largest class are
+   compared with a few members of that class. This joins up large groups of varied copies.
+3. Texts in buckets that are still mixed are compared if they share one of their rarest
+   shingles. A text has so many of these that two similar texts cannot differ in all of them
+   (prefix filtering), so no link is lost. Texts that only share a common passage do not meet.
+   A parity bitmap of the shingles gives a lower bound of how many shingles two texts do not
+   share, and rules out most pairs that are just below the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components
@@ -31,6 +37,9 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 _COMPONENTS = BANDS * ROWS
 _CACHED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 500_000
+_DRAWS_AT_ONCE = 4096
+_PARITY_WORDS = 8
 
 
 class _WordHashes(dict):
@@ -48,55 +57,79 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str, hashes: dict) -> tuple[np.ndarray, np.ndarray, int]:
-    """Distinct shingle hashes, their counts, and a hash of the whole word sequence.
+def shingles(texts: Sequence[list[str]], hashes: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Distinct shingle hashes of each text with their counts, and a hash of each word sequence.
 
-    Words are separated by white space, and case is ignored. A text of fewer words than a
-    shingle has one shingle, and a text without words has none.
+    The first array tells which text a shingle belongs to. A text of fewer words than a shingle
+    has one shingle, and a text without words has none.
     """
-    words = np.array([hashes[w] for w in text.lower().split()], dtype=np.uint64)
-    rolled = words[:max(1, len(words) - WORDS + 1)] if len(words) else words
-    for i in range(1, min(WORDS, len(words))):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(rolled)]
-    found, counts = np.unique(_mixed(rolled), return_counts=True)
-    return found, counts, xxhash.xxh3_64_intdigest(words.tobytes())
-
-
-def signature(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each component, the shingle whose process reaches it first."""
-    first, owner = np.full(_COMPONENTS, np.inf), np.zeros(_COMPONENTS, np.uint64)
+    lengths = np.array([len(words) for words in texts], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    hashed = np.fromiter((hashes[w] for words in texts for w in words), np.uint64, int(lengths.sum()))
+    contents = [xxhash.xxh3_64_intdigest(hashed[end - n:end].tobytes()) for end, n in zip(ends, lengths)]
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    left = ends[owner] - np.arange(len(hashed))  # words from here to the end of the text
+    rolled = hashed.copy()
+    for i in range(1, WORDS):
+        longer = rolled[:-i] * np.uint64(0x9E3779B97F4A7C15) + hashed[i:]
+        rolled[:-i] = np.where(left[:-i] > i, longer, rolled[:-i])
+    whole = (left >= WORDS) | (left == lengths[owner])
+    owner, rolled = owner[whole], _mixed(rolled[whole])
+    for part in np.split(rolled, np.flatnonzero(np.diff(owner)) + 1):
+        part.sort()
+    new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (rolled[1:] != rolled[:-1]))[:len(rolled)])
+    return owner[new], rolled[new], np.diff(np.append(new, len(rolled))), contents
+
+
+def signatures(texts: int, owner: np.ndarray, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text and component, the shingle whose process reaches it first."""
+    first, winner = np.full(texts * _COMPONENTS, np.inf), np.zeros(texts * _COMPONENTS, np.uint64)
     time, done = np.zeros(len(found)), 0
     while len(found):
-        width = max(1, 2 * _COMPONENTS // len(found))
+        width = max(1, _DRAWS_AT_ONCE // len(found))
         turns = np.arange(done, done + width, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         draw = _mixed(found[:, None] + turns)
         gaps = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53) / weights[:, None]
         times = time[:, None] + np.cumsum(gaps, axis=1)
         place = (draw & np.uint64(0x7FF)).astype(np.intp) % _COMPONENTS  # bits that the gaps leave unused
+        place += owner[:, None] * _COMPONENTS
         np.minimum.at(first, place.ravel(), times.ravel())
         row, column = np.nonzero(times == first[place])
-        owner[place[row, column]] = found[row]
+        winner[place[row, column]] = found[row]
         done, time = done + width, times[:, -1]
-        going = time < first.max()
-        found, weights, time = found[going], weights[going], time[going]
-    return owner
+        going = time < first.reshape(texts, _COMPONENTS).max(axis=1)[owner]
+        owner, found, weights, time = owner[going], found[going], weights[going], time[going]
+    return winner.reshape(texts, _COMPONENTS)
+
+
+def _signed(ids: list[int], texts: list[list[str]], hashes: dict) -> pd.DataFrame:
+    owner, found, counts, contents = shingles(texts, hashes)
+    parts = signatures(len(texts), owner, found, 1 + np.log(counts)).reshape(len(texts), BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
+    for i in range(ROWS):
+        keys = _mixed(keys * np.uint64(3) + parts[:, :, i])
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    low = found.astype(np.uint32)
+    return pd.DataFrame({
+        "id": ids, "content": np.array(contents, np.uint64).astype(np.int64),
+        "bands": [k if words else k[:0] for k, words in zip(keys.astype(np.int64), texts)],
+        "shingles": [np.unique(low[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]})
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Signs texts in blocks of about the same number of words; case is ignored."""
     hashes = _WordHashes()
-    number = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            found, counts, content = shingles(text or "", hashes)
-            keys = np.broadcast_to(number, (BANDS,))
-            for part in signature(found, 1 + np.log(counts)).reshape(BANDS, ROWS).T:
-                keys = _mixed(keys * np.uint64(3) + part)
-            low = np.unique(found.astype(np.uint32))
-            rows.append((np.int64(np.uint64(content)), keys.astype(np.int64) if len(found) else [], low.tobytes()))
-        out = pd.DataFrame(rows, columns=["content", "bands", "shingles"])
-        out.insert(0, "id", batch["id"].to_numpy())
-        yield out
+        ids, texts, size = [], [], 0
+        for number, text in zip(batch["id"], batch["text"]):
+            ids.append(number)
+            texts.append((text or "").lower().split())
+            size += len(texts[-1]) + _COMPONENTS
+            if size >= _WORDS_AT_ONCE:
+                yield _signed(ids, texts, hashes)
+                ids, texts, size = [], [], 0
+        if ids:
+            yield _signed(ids, texts, hashes)
 
 
 def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -108,13 +141,83 @@ def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are similar enough, in the shared folder."""
-    sets, jaccard = texts.select("id", "shingles"), F.pandas_udf(_jaccard, "double")
+    jaccard = F.pandas_udf(_jaccard, "double")
     return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b") \
         .where(jaccard("set_a", "set_b") >= similarity).select("a", "b").checkpoint()
 
 
+def _mixed_buckets(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``class`` of the buckets whose members are in several classes."""
+    known = shared.join(connected_components(links).toDF("id", "class"), "id", "left") \
+        .select("bucket", "id", F.coalesce("class", "id").alias("class")).checkpoint()
+    several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
+        .where("low < high").select(_dealt_anew("bucket"))
+    return known.join(several, "bucket", "left_semi")
+
+
+def _dealt_anew(key: str) -> Column:
+    """``key`` unchanged, but Spark no longer counts on its partitioning and can split a hot key."""
+    return F.col(key).bitwiseXOR(F.lit(0)).alias(key)
+
+
+def _largest_class_pairs(mixed: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest class, each with up to four members of that class."""
+    by_hash = F.xxhash64("id")
+    chosen = F.array_distinct(F.array(F.min("id"), F.max("id"), F.min_by("id", by_hash), F.max_by("id", by_hash)))
+    largest = mixed.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), chosen.alias("chosen")) \
+        .groupBy("bucket").agg(F.max(F.struct("n", "class", "chosen")).alias("main")) \
+        .select(_dealt_anew("bucket"), "main")
+    return mixed.join(largest, "bucket").where("class <> main.class") \
+        .select(F.explode("main.chosen").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _unpacked(packed: pd.Series) -> pd.Series:
+    return packed.map(lambda p: np.frombuffer(p, np.int32))
+
+
+def _parity(packed: pd.Series) -> pd.DataFrame:
+    """A bitmap per text; each shingle flips one bit, so shared shingles cancel out in a comparison."""
+    bits = [np.bincount(np.frombuffer(p, np.uint32) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS) & 1
+            for p in packed]
+    words = np.packbits(np.array(bits, np.uint8).reshape(-1, 64 * _PARITY_WORDS), axis=1).view(np.int64)
+    return pd.DataFrame(words, columns=[f"w{i}" for i in range(_PARITY_WORDS)])
+
+
+def _rare_shingle_pairs(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts in different classes that share one of their rarest shingles.
+
+    Of ``size`` shingles, two similar texts share at least ``similarity * size``. So one of the
+    first ``size - ceil(similarity * size) + 1``, in an order common to all texts, is shared.
+    They also differ in at most ``(1 - similarity) / (1 + similarity)`` of their summed sizes.
+    """
+    found = mixed.select("id", "class").distinct().join(sets, "id") \
+        .select("id", "class", F.pandas_udf(_unpacked, "array<int>")("shingles").alias("found")) \
+        .select("id", "class", F.size("found").alias("size"), F.explode("found").alias("shingle")).checkpoint()
+    repeated = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select(_dealt_anew("shingle"), "n")
+    single = F.col("size") - F.size("common")  # shingles of no other text come first
+    rarest = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1 - single
+    keys = found.join(repeated, "shingle").groupBy("id", "class", "size") \
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")) \
+        .where(rarest > 0).select("id", "class", "size", F.slice("common", 1, rarest.cast("int")).alias("keys"))
+    parity = F.pandas_udf(_parity, ", ".join(f"w{i} long" for i in range(_PARITY_WORDS)))
+    keys = keys.join(sets, "id").select("id", "class", "size", "keys", parity("shingles").alias("bits")) \
+        .select("id", "class", "size", "bits", F.explode("keys.shingle").alias("shingle")).checkpoint()
+    largest = keys.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")) \
+        .where("classes > 1").select(_dealt_anew("shingle"), F.col("main.class").alias("main"))
+    keys = keys.join(largest, "shingle")
+    outside = keys.where("class <> main").select(
+        "shingle", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("size").alias("size_a"),
+        F.col("bits").alias("bits_a"))
+    apart = sum(F.bit_count(F.col(f"bits.w{i}").bitwiseXOR(F.col(f"bits_a.w{i}"))) for i in range(_PARITY_WORDS))
+    close = apart <= (F.col("size") + F.col("size_a")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return outside.join(keys, "shingle").where("class_a <> class AND (class = main OR a < id)").where(close) \
+        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its id and ``class_id``, the smallest id of its class.
@@ -133,32 +236,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = spark.read.parquet(folder)
 
     first = signed.groupBy("content").agg(F.min("id").alias("id"))
-    texts = signed.join(first, ["content", "id"], "left_semi").dropDuplicates(["id"])
-    members = texts.select("id", F.explode("bands").alias("bucket")).distinct()
+    members = signed.select("id", "content", "bands").join(first, ["content", "id"], "left_semi") \
+        .select("id", F.explode("bands").alias("bucket")).distinct()
     heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").select((F.col("bucket").bitwiseXOR(F.lit(0))).alias("bucket"), "head")
+        .where("n > 1").select(_dealt_anew("bucket"), "head")
     shared = members.join(heads, "bucket").checkpoint()
-    stars = _verified(shared.where("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
-                      texts, similarity)
-
-    classes = connected_components(stars)
-    known = shared.join(classes.toDF("id", "class"), "id", "left") \
-        .join(classes.toDF("head", "head_class"), "head", "left") \
-        .select("bucket", "id", "head", F.coalesce("class", "id").alias("class"),
-                F.coalesce("head_class", "head").alias("head_class"))
-    known = known.checkpoint()
-    mixed = known.where("class <> head_class").select("bucket").distinct()
-    known = known.join(mixed, "bucket", "left_semi")
-    ends = known.groupBy("bucket", F.col("class").alias("class_a")).agg(F.min("id").alias("low"), F.max("id").alias("high")) \
-        .select("bucket", "class_a", F.explode(F.array_distinct(F.array("low", "high"))).alias("a"))
-    others = known.where("id <> head").select("bucket", F.col("id").alias("b"), "class", "head")
-    across = ends.join(others, "bucket").where("class_a <> class AND a <> head") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stars.unionByName(_verified(across, texts, similarity))
+    sets = signed.select("id", "content", "shingles").join(shared.select("id").distinct(), "id", "left_semi") \
+        .join(first, ["content", "id"], "left_semi").dropDuplicates(["id", "content"]).select("id", "shingles").checkpoint()
+
+    links = _verified(shared.where("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
+                      sets, similarity)
+    links = links.unionByName(_verified(_largest_class_pairs(_mixed_buckets(shared, links)), sets, similarity))
+    links = links.unionByName(_verified(_rare_shingle_pairs(_mixed_buckets(shared, links), sets, similarity),
+                                        sets, similarity))
 
     final = connected_components(links)
     of_text = first.join(final.toDF("id", "label"), "id", "left") \
-        .select(F.col("content").bitwiseXOR(F.lit(0)).alias("content"), F.coalesce("label", "id").alias("class_id"))
+        .select(_dealt_anew("content"), F.coalesce("label", "id").alias("class_id"))
     labelled = signed.select("id", "content").join(of_text, "content").select(F.col("id").alias(id_col), "class_id")
     unnamed = docs.where(F.col(f"`{id_col}`").isNull()) \
         .select(F.lit(None).cast("long").alias(id_col), F.lit(None).cast("long").alias("class_id"))
