@@ -1,7 +1,7 @@
 """Strict integer handling for scraped text and report counts.
 
-A strict integer is optional surrounding spaces (space, tab, CR, LF), an optional sign and
-one or more ASCII digits. Leading zeros are accepted ('007'); '', '1.0', 'n/a' and text with
+A strict integer is optional surrounding spaces, an optional sign and one or more ASCII
+digits. Leading zeros are accepted ('007'); '', '1.0', 'n/a' and text with tabs, line ends or
 zero-width characters are not.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-STRICT_INTEGER_PATTERN = r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$"
+STRICT_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def is_strict_integer(text: Column) -> Column:
@@ -29,14 +29,14 @@ def strict_long(col: Column) -> Column:
     """
     return F.when(col.isNull(), F.lit(None).cast("long")).otherwise(
         F.when(is_strict_integer(col.cast("string")),
-               F.trim(col.cast("string"), F.lit(" \t\r\n")).cast("long"))
+               F.trim(col.cast("string")).cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit("not a strict integer: '"),
                                           col.cast("string"), F.lit("'")))))
 
 
 def try_strict_long(text: Column) -> Column:
     """A bigint from a strict-integer text, NULL otherwise."""
-    return F.when(is_strict_integer(text), F.trim(text, F.lit(" \t\r\n")).try_cast("long"))
+    return F.when(is_strict_integer(text), F.trim(text).try_cast("long"))
 
 
 def cast_strict(df: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -248,22 +248,20 @@ def upcoming_care_milestones(spark: SparkSession, root: str, as_of=None) -> Data
 # ---------------------------------------------------------------------------------------
 
 GROUP_HEADCOUNTS_SQL = """
-SELECT gu.group_id, count(*) AS count_students
-FROM community_group_users gu JOIN users u ON u.id = gu.user_id AND u.is_tester <> 1
-GROUP BY gu.group_id
+SELECT group_id, count(*) AS count_students
+FROM community_group_users
+WHERE user_id IN (SELECT id FROM users WHERE is_tester <> 1)
+GROUP BY group_id
 """
 
 def active_groups_sql(day: str = "2024-03-15", instant: str = "2024-03-15 10:00:00") -> str:
     return f"""
-SELECT g.id AS group_id, g.name, g.type, g.vip_level, g.vip_session, g.shift_type,
-       g.shift_time, g.start_date, CAST(g.expired_at AT TIME ZONE 'UTC' AS DATE) AS expired_date,
-       h.count_students
-FROM community_groups g
-JOIN (SELECT gu.group_id, count(*) AS count_students
-      FROM users u JOIN community_group_users gu ON u.id = gu.user_id AND u.is_tester <> 1
-      GROUP BY gu.group_id) h ON h.group_id = g.id
-WHERE g.start_date BETWEEN DATE '2024-01-01' AND DATE '{day}'
-  AND g.expired_at >= TIMESTAMPTZ '{instant}+00'
+WITH counted AS ({GROUP_HEADCOUNTS_SQL})
+SELECT group_id, name, type, vip_level, vip_session, shift_type, shift_time, start_date,
+       CAST(expired_at AT TIME ZONE 'UTC' AS DATE) AS expired_date, count_students
+FROM counted JOIN community_groups ON id = group_id
+WHERE expired_at >= TIMESTAMPTZ '{instant}+00'
+  AND start_date >= DATE '2024-01-01' AND start_date <= DATE '{day}'
 """
 
 
@@ -276,13 +274,15 @@ WHERE group_id > 0 AND date_attendance < DATE '2024-03-16'
 GROUP BY group_id
 """
 
+# The stage of a group by its type and session count: course, first and last count, stage.
 CARE_STAGE_CASE_SQL = """
-CASE WHEN (type = 'vip1' AND session_count = 6) OR (type = 'vip15' AND session_count = 6)
-       OR (type = 'matgoc' AND session_count = 3) OR (type = 'captoc' AND session_count = 12) THEN 1
-     WHEN (type = 'vip1' AND session_count = 22) OR (type = 'vip15' AND session_count BETWEEN 28 AND 34)
-       OR (type = 'matgoc' AND session_count = 8) OR (type = 'captoc' AND session_count = 24) THEN 2
-     WHEN (type = 'vip1' AND session_count = 40) OR (type = 'vip15' AND session_count BETWEEN 40 AND 50) THEN 3
-     ELSE 0 END
+coalesce((SELECT max(stage)
+          FROM (VALUES ('captoc', 12, 12, 1), ('captoc', 24, 24, 2),
+                       ('matgoc', 3, 3, 1), ('matgoc', 8, 8, 2),
+                       ('vip1', 6, 6, 1), ('vip1', 22, 22, 2), ('vip1', 40, 40, 3),
+                       ('vip15', 6, 6, 1), ('vip15', 28, 34, 2), ('vip15', 40, 50, 3))
+               AS milestone(course, low, high, stage)
+          WHERE course = type AND session_count BETWEEN low AND high), 0)
 """
 
 CARE_REPORT_SQL = f"""

@@ -6,7 +6,9 @@ import re
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.functions import casts, html_text
 from rollbook.functions.html_text import cell_text
 from rollbook.plans import pages
 from rollbook.sources.tables import read_table
@@ -198,3 +200,33 @@ def test_reports_from_pages_match_parser(spark, data):
     assert sorted(got_care, key=repr) == sorted(care, key=repr)
     assert sorted(got_absence, key=repr) == sorted(absence, key=repr)
     assert care and absence
+
+
+# The pages below are made up for the test.
+@pytest.mark.parametrize("page, expected", [
+    ('<TABLE CLASS="table table-bordered">x</TABLE>', "x"),
+    ("<table id='a' class = 'table table-bordered'>x</table>", "x"),
+    ('<table class="Table Table-Bordered">x</table>', ""),
+    ('<table data-class="table table-bordered">x</table>', ""),
+    ('<!-- <table class="table table-bordered">x</table> -->', ""),
+    ('<!-- <table class="table table-bordered">x</table>', ""),
+    ('<!-- a --><table class="table table-bordered">y</table>', "y"),
+])
+def test_result_table_matches_its_class_exactly(spark, page, expected):
+    row = spark.createDataFrame([(page,)], "page string").select(
+        html_text.result_table(F.col("page")), html_text.has_result_table(F.col("page"))).first()
+    assert tuple(row) == (expected, bool(expected))
+
+
+def test_every_named_reference_is_decoded(spark):
+    names = list(html_text.NAMED_REFERENCES)
+    got = spark.createDataFrame([(n,) for n in names], "t string").select(
+        "t", html_text.decode_references(F.col("t")).alias("text")).collect()
+    assert {r.t: r.text for r in got} == html_text.NAMED_REFERENCES
+
+
+def test_strict_integers_allow_spaces_only(spark):
+    texts = [" 7 ", "007", "-3", "\t7", "7\n", "", "1.0"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        casts.try_strict_long(F.col("t"))).collect()
+    assert [r[0] for r in got] == [7, 7, -3, None, None, None, None]

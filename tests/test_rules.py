@@ -30,7 +30,7 @@ def test_strict_integer_form(spark):
     texts = ["007", " 12 ", "-3", "+4", "", "1.0", "n/a", "1​", None, "\t5\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(is_strict_integer(F.col("t"))).collect()]
-    assert got == [True, True, True, True, False, False, False, False, False, True]
+    assert got == [True, True, True, True, False, False, False, False, False, False]
 
 
 def test_strict_cast_fails_on_bad_text(spark):
