@@ -83,27 +83,16 @@ def anchor_day_students(marks: DataFrame, clock: RunClock, lag_days: int = 0) ->
     return marks.where(F.col("date_attendance") == anchor).select("student_id").distinct()
 
 
-def keep_anchor_marks(marks: DataFrame, sessions: DataFrame, clock: RunClock,
-                      lag_days: int = 0) -> DataFrame:
-    """Marks (already cut to the lookback) whose group meets on the anchor day and whose
-    student has a mark that day in any group.
-
-    The group test is a semi-join, which the planner moves onto the sessions side of the
-    marks join, where it shrinks the sessions before they are joined. The student test is an
-    inner join with the distinct anchor-day students; as a semi-join the planner would move
-    it below the marks join as well, and shuffle the whole attendance table by student
-    before the lookback cuts it down.
-    """
-    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
-    return in_groups.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
-        .select(*marks.columns)
+def with_anchor_students(rows: DataFrame, marks: DataFrame, clock: RunClock,
+                         lag_days: int = 0) -> DataFrame:
+    """The rows whose student has one of ``marks`` on the anchor day, in any group.
 
-
-def build_lookback_marks(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
-                         lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The marks a streak query for anchor ``D - lag_days`` works on, after both day tests."""
-    marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
-    return keep_anchor_marks(marks, sessions, clock, lag_days)
+    The test keeps or drops whole (group, student) pairs, so it is applied after the work per
+    pair. Before it, the join would bring all marks of a student into one task. It is an inner
+    join with distinct students because the planner moves a semi-join below that work.
+    """
+    return rows.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
+        .select(*rows.columns)
 
 
 def streaks_of(kept: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
@@ -124,7 +113,7 @@ def build_absence_streaks(attendance: DataFrame, sessions: DataFrame, clock: Run
 
     Both day tests keep or drop whole (group, student) pairs, so they commute with the
     per-pair streak: the group test cuts the sessions before the marks join, and the student
-    test is applied to the streaks (one row per pair) instead of to every mark.
+    test is applied to the streaks.
     """
     if marks is None:
         marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
@@ -132,8 +121,7 @@ def build_absence_streaks(attendance: DataFrame, sessions: DataFrame, clock: Run
         marks = marks.where(in_lookback(F.col("date_attendance"), clock, lookback_days, lag_days))
     in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
     streaks = streaks_of(in_groups, min_length)
-    return streaks.join(anchor_day_students(marks, clock, lag_days), "student_id", "inner") \
-        .select(*STREAK_COLUMNS)
+    return with_anchor_students(streaks, marks, clock, lag_days)
 
 
 def build_absence_report(active: DataFrame, streaks: DataFrame, keep_all: bool = False) -> DataFrame:
@@ -152,17 +140,22 @@ def absence_report_for(tables: SchoolTables, clock: RunClock, keep_all: bool = F
     return build_absence_report(active, streaks, keep_all)
 
 
-def build_running_presence_count(kept: DataFrame) -> DataFrame:
-    """Per kept mark, the presences of its pair at or after it in record-id order.
+def build_running_presence_count(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
+                                 lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per mark the streaks are computed from, the presences of its pair at or after it in
+    record-id order.
 
     A running conditional sum: a window per (group, student) ordered by descending id with
     the default RANGE frame, so repeated rows share their count. Each window partition is one
     student's marks in one group over the 32-day lookback.
     """
+    marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
+    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
     w = Window.partitionBy("group_id", "student_id").orderBy(F.col("id").desc())
     flag = F.when(is_presence(), 1).otherwise(0)
-    return kept.select("id", "group_id", "student_id", "status", "date_attendance",
-                       F.sum(flag).over(w).cast("long").alias("presences_after"))
+    counted = in_groups.select("id", "group_id", "student_id", "status", "date_attendance",
+                               F.sum(flag).over(w).cast("long").alias("presences_after"))
+    return with_anchor_students(counted, marks, clock, lag_days)
 
 
 def trailing_absence_run_of(marks: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
@@ -217,7 +210,7 @@ def absence_report_all(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def running_presence_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per lookback mark, the presences of its student in that group at or after it in entry order."""
     a, s = _att_sessions(spark, root)
-    return build_running_presence_count(build_lookback_marks(a, s, RunClock.at(as_of)))
+    return build_running_presence_count(a, s, RunClock.at(as_of))
 
 
 def trailing_absence_run(spark: SparkSession, root: str, min_length: int = MIN_STREAK,

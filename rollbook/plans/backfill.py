@@ -7,7 +7,8 @@ key of every join, aggregate and trailing run:
 * Absence history: each session in the range's lookback is copied to the at most 32 run
   days whose lookback window contains it, and attendance joins those copies, so each mark
   is paired only with the run days it can affect (never with the whole calendar). The
-  anchor-day tests become semi-joins on (run day, group) and (run day, student).
+  anchor-day tests become joins on (run day, group) and, once the streaks are known, on
+  (run day, student).
 * Care milestones: a group's session count through ``R`` is a step function that changes
   only on its session days. Per group, the running count per session day (a window over at
   most one row per day) gives intervals of constant count; only intervals whose count is a
@@ -71,32 +72,30 @@ def build_absence_backfill(tables: SchoolTables, first_day, last_day, time_of_da
     sessions = tables.sessions
     window_sessions = sessions.where(F.col("date_attendance").between(
         F.lit(first - dt.timedelta(days=lookback_days)), F.lit(last)))
-    # each session, once per run day whose lookback holds it
-    per_run = window_sessions.select(
-        "id", "group_id", "date_attendance",
-        F.explode(_run_days_for(F.col("date_attendance"), first, last, lookback_days)).alias("run_date"))
-    s = per_run.select(F.col("id").alias("course_time_id"), "group_id", "date_attendance", "run_date")
+    # once per run day whose lookback holds the session
+    run_date = F.explode(_run_days_for(F.col("date_attendance"), first, last, lookback_days)).alias("run_date")
     in_range = sessions.where(F.col("date_attendance").between(F.lit(first), F.lit(last)))
     if tables.marks is None:
-        a = tables.attendance.select("id", "course_time_id", "student_id", "status")
+        per_run = window_sessions.select(F.col("id").alias("course_time_id"), "group_id", "date_attendance", run_date)
+        marks = tables.attendance.select("id", "course_time_id", "student_id", "status") \
+            .join(per_run, "course_time_id", "inner")
         range_marks = build_marks(tables.attendance, in_range)
     else:
         # a stored marks table: only the date partitions of the range and its lookback are read
         stored = tables.marks.where(F.col("date_attendance").between(
             F.lit(first - dt.timedelta(days=lookback_days)), F.lit(last)))
-        a = stored.select("id", "course_time_id", "student_id", "status")
+        marks = stored.select("id", "student_id", "status", "group_id", "date_attendance", run_date)
         range_marks = stored.where(F.col("date_attendance").between(F.lit(first), F.lit(last)))
-    marks = a.join(s, "course_time_id", "inner")
 
     day_groups = in_range.where(F.col("group_id").isNotNull()).select(
         F.col("date_attendance").alias("run_date"), "group_id").distinct()
     day_students = range_marks.select(
         F.col("date_attendance").alias("run_date"), "student_id").distinct()
-    kept = marks.join(day_groups, ["run_date", "group_id"], "left_semi") \
-        .join(day_students, ["run_date", "student_id"], "left_semi")
-    streaks = trailing_run(kept, ["run_date", "group_id", "student_id"], "id", is_presence(),
+    in_groups = marks.join(day_groups, ["run_date", "group_id"], "left_semi")
+    streaks = trailing_run(in_groups, ["run_date", "group_id", "student_id"], "id", is_presence(),
                            "date_attendance", min_length=min_length,
-                           length_name="continuous_missing_count", date_name="date_attendance")
+                           length_name="continuous_missing_count", date_name="date_attendance") \
+        .join(day_students, ["run_date", "student_id"], "inner")
 
     active = active_run_days(tables.groups, tables.users, tables.memberships, first, last, time_of_day)
     named = streaks.join(active.select("group_id", "name", "first_active", "last_active"),

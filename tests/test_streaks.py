@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock
 from rollbook.operators.streaks import trailing_run
-from rollbook.plans.absence import build_absence_streaks, build_running_presence_count, \
-    build_lookback_marks
+from rollbook.plans import absence, backfill
+from rollbook.plans.absence import build_absence_streaks, build_running_presence_count
 
 D = dt.date(2024, 3, 15)
 CLOCK = RunClock.at("2024-03-15 10:00:00")
@@ -97,8 +97,8 @@ def test_running_presence_count_keeps_repeats(spark):
     sessions = [(i, 1, day(3 - i)) for i in range(4)]
     att = [(100, 0, 7, 1, None), (101, 1, 7, 0, None), (102, 2, 7, 1, None),
            (102, 2, 7, 1, None), (103, 3, 7, 0, None)]
-    kept = build_lookback_marks(spark.createDataFrame(att, ATT), spark.createDataFrame(sessions, SES), CLOCK)
-    got = sorted((r.id, r.presences_after) for r in build_running_presence_count(kept).collect())
+    counts = build_running_presence_count(spark.createDataFrame(att, ATT), spark.createDataFrame(sessions, SES), CLOCK)
+    got = sorted((r.id, r.presences_after) for r in counts.collect())
     assert got == [(100, 3), (101, 2), (102, 2), (102, 2), (103, 0)]
 
 
@@ -125,8 +125,9 @@ row = st.tuples(st.integers(0, 4), st.integers(0, 30), st.booleans(), st.integer
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(row, max_size=60), st.integers(1, 4), st.integers(1, 7))
-def test_trailing_run_matches_backwards_loop(spark, data, min_length, partitions):
+@given(st.lists(row, max_size=60), st.integers(1, 4), st.integers(1, 7),
+       st.sampled_from([1, 4, 1 << 24]))
+def test_trailing_run_matches_backwards_loop(spark, data, min_length, partitions, span):
     rows = [(k, o, b, dt.date(2024, 1, 1) + dt.timedelta(days=d)) for k, o, b, d in data]
     # rows equal in order value are copies of each other, as record ids are
     first = {}
@@ -135,10 +136,42 @@ def test_trailing_run_matches_backwards_loop(spark, data, min_length, partitions
     rows = [(k, o) + first[(k, o)] for k, o, _, _ in rows]
     df = spark.createDataFrame(rows, "k int, o int, b boolean, d date").repartition(partitions)
     got = trailing_run(df, ["k"], "o", F.col("b"), "d", min_length=min_length,
-                       first_name="first").collect()
+                       first_name="first", span=span).collect()
     assert {r.k: (r.last_date, r.run_length, r.first) for r in got} == brute_force_run(rows, min_length)
 
 
+def scale_plan(spark, query) -> str:
+    """The physical plan as it is for tables too large to broadcast."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return query()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def attendance_scans(plan: str) -> int:
+    return sum("FileScan" in line and "course_time_id" in line for line in plan.splitlines())
+
+
+def test_attendance_is_read_for_the_marks_and_for_the_students_of_the_day(spark, small):
+    for query in (absence.absence_streaks_today, absence.running_presence_count, backfill.absence_backfill):
+        assert attendance_scans(scale_plan(spark, lambda: query(spark, small))) == 2
+    assert attendance_scans(scale_plan(spark, lambda: absence.trailing_absence_run(spark, small))) == 1
+
+
+def test_no_pair_is_worked_on_where_all_marks_of_its_student_are(spark, small):
+    for query in (absence.absence_streaks_today, absence.running_presence_count, backfill.absence_backfill):
+        lines = scale_plan(spark, lambda: query(spark, small)).splitlines()
+        windows = [i for i, line in enumerate(lines) if "Window [" in line]
+        assert windows
+        for i in windows:
+            exchange = next(line for line in lines[i:] if "Exchange hashpartitioning(" in line)
+            assert "group_id" in exchange and "student_id" in exchange
+
+
 def test_closed_cases_flag_only_later_presences(spark):
     from rollbook.plans.absence import REPORT_COLUMNS, build_closed_absence_cases
     report = "group_id long, name string, date_attendance date, student_id long, continuous_missing_count long"
