@@ -23,9 +23,11 @@ find the links between classes without comparing the shingle sets of a whole gro
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,20 +38,11 @@ from rollbook.sinks.storage import fresh_folder
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 _COMPONENTS = BANDS * ROWS
-_CACHED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 500_000
 _DRAWS_AT_ONCE = 4096
 _PARITY_WORDS = 8
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        return value
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit changes about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -57,7 +50,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: Sequence[list[str]], hashes: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def _sorted_distinct(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sorts the values of each text in place and returns where each distinct one starts."""
+    for part in np.split(values, np.flatnonzero(np.diff(owner)) + 1):
+        part.sort()
+    return np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (values[1:] != values[:-1]))[:len(values)])
+
+
+def shingles(texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Distinct shingle hashes of each text with their counts, and a hash of each word sequence.
 
     The first array tells which text a shingle belongs to. A text of fewer words than a shingle
@@ -65,7 +65,9 @@ def shingles(texts: Sequence[list[str]], hashes: dict) -> tuple[np.ndarray, np.n
     """
     lengths = np.array([len(words) for words in texts], dtype=np.int64)
     ends = np.cumsum(lengths)
-    hashed = np.fromiter((hashes[w] for words in texts for w in words), np.uint64, int(lengths.sum()))
+    words = pa.array(chain.from_iterable(texts), pa.large_string(), size=int(lengths.sum())).dictionary_encode()
+    known = [xxhash.xxh64_intdigest(w) for w in words.dictionary.cast(pa.large_binary()).to_pylist()]
+    hashed = np.array(known, np.uint64)[words.indices.to_numpy()]
     contents = [xxhash.xxh3_64_intdigest(hashed[end - n:end].tobytes()) for end, n in zip(ends, lengths)]
     owner = np.repeat(np.arange(len(texts)), lengths)
     left = ends[owner] - np.arange(len(hashed))  # words from here to the end of the text
@@ -75,9 +77,7 @@ def shingles(texts: Sequence[list[str]], hashes: dict) -> tuple[np.ndarray, np.n
         rolled[:-i] = np.where(left[:-i] > i, longer, rolled[:-i])
     whole = (left >= WORDS) | (left == lengths[owner])
     owner, rolled = owner[whole], _mixed(rolled[whole])
-    for part in np.split(rolled, np.flatnonzero(np.diff(owner)) + 1):
-        part.sort()
-    new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (rolled[1:] != rolled[:-1]))[:len(rolled)])
+    new = _sorted_distinct(owner, rolled)
     return owner[new], rolled[new], np.diff(np.append(new, len(rolled))), contents
 
 
@@ -102,23 +102,23 @@ def signatures(texts: int, owner: np.ndarray, found: np.ndarray, weights: np.nda
     return winner.reshape(texts, _COMPONENTS)
 
 
-def _signed(ids: list[int], texts: list[list[str]], hashes: dict) -> pd.DataFrame:
-    owner, found, counts, contents = shingles(texts, hashes)
+def _signed(ids: list[int], texts: list[list[str]]) -> pd.DataFrame:
+    owner, found, counts, contents = shingles(texts)
     parts = signatures(len(texts), owner, found, 1 + np.log(counts)).reshape(len(texts), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
     for i in range(ROWS):
         keys = _mixed(keys * np.uint64(3) + parts[:, :, i])
-    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
     low = found.astype(np.uint32)
+    new = _sorted_distinct(owner, low)
+    low, cuts = low[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
     return pd.DataFrame({
         "id": ids, "content": np.array(contents, np.uint64).astype(np.int64),
         "bands": [k if words else k[:0] for k, words in zip(keys.astype(np.int64), texts)],
-        "shingles": [np.unique(low[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]})
+        "shingles": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Signs texts in blocks of about the same number of words; case is ignored."""
-    hashes = _WordHashes()
     for batch in batches:
         ids, texts, size = [], [], 0
         for number, text in zip(batch["id"], batch["text"]):
@@ -126,10 +126,10 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts.append((text or "").lower().split())
             size += len(texts[-1]) + _COMPONENTS
             if size >= _WORDS_AT_ONCE:
-                yield _signed(ids, texts, hashes)
+                yield _signed(ids, texts)
                 ids, texts, size = [], [], 0
         if ids:
-            yield _signed(ids, texts, hashes)
+            yield _signed(ids, texts)
 
 
 def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
