@@ -5,6 +5,9 @@ how much likelier the n-gram is in toxic texts than in others. A logistic regres
 scaled values gives the weights. N-grams are hashed into a fixed number of buckets, and only
 the buckets that tell the classes apart best take part, so scoring a text is one table lookup
 per character and length.
+
+The model learns from distinct texts, and a group of near copies weighs about as much as one
+text. Otherwise the n-grams of one text with many copies would take the places of all others.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.labelled import crc_fold, labelled_sample
+from rollbook.llm.labelled import crc_fold, distinct_labelled_sample
+from rollbook.llm.near_dedup import BANDS, ROWS, shingles, signatures
 
 SAMPLE_ROWS = 20_000
 LENGTHS = (4, 5, 6)
@@ -27,6 +31,8 @@ FEATURES = 1024
 SMOOTHING = 1.0
 #: Tasks that count n-grams of the sample; each sends two counts per bucket to the driver.
 COUNTING_TASKS = 12
+#: Texts whose similarity keys are computed together.
+TEXTS_AT_ONCE = 500
 THRESHOLD = 0.3
 
 
@@ -54,13 +60,35 @@ class NgramModel:
         return float(1 / (1 + np.exp(-self.bias - self.weight[present].sum())))
 
 
+def similarity_keys(texts: list[str]) -> np.ndarray:
+    """A row of :data:`BANDS` keys for each text; near copies have some of their keys in common."""
+    owner, found, counts, _ = shingles([t.lower().split() for t in texts])
+    parts = signatures(len(texts), owner, found, 1 + np.log(counts)).reshape(len(texts), BANDS, ROWS)
+    factors = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, ROWS + 1, dtype=np.uint64)
+    return (parts * factors).sum(axis=2, dtype=np.uint64)
+
+
+def text_weights(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """One over the most texts of the same label that share one of a text's keys.
+
+    Texts with a key in common thus weigh no more than one text together.
+    """
+    alike = np.ones(len(keys), int)
+    for label in (0, 1):
+        rows = np.flatnonzero(labels == label)
+        for column in keys[rows].T:
+            _, group, sizes = np.unique(column, return_inverse=True, return_counts=True)
+            alike[rows] = np.maximum(alike[rows], sizes[group])
+    return 1 / alike
+
+
 def log_count_ratio(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """How much likelier each bucket is in toxic texts, from the texts of each class that have it."""
     toxic, clean = toxic + SMOOTHING, clean + SMOOTHING
     return np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
 
 
-def choose(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts: int) -> np.ndarray:
+def choose(toxic: np.ndarray, clean: np.ndarray, toxic_texts: float, clean_texts: float) -> np.ndarray:
     """The buckets whose share of texts differs most between the classes, in standard errors."""
     texts = toxic_texts + clean_texts
     share = (toxic + clean) / texts
@@ -69,20 +97,21 @@ def choose(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts:
     return np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, chosen: np.ndarray,
+def fit(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, ratio: np.ndarray, chosen: np.ndarray,
         steps: int = 150, rate: float = 0.1, penalty: float = 1e-4) -> NgramModel:
-    """Logistic regression by Adam over the scaled presence of the ``chosen`` buckets."""
+    """Logistic regression by Adam over the scaled presence of the ``chosen`` buckets, with weighted rows."""
     scale = ratio[chosen]
     column = np.concatenate([np.searchsorted(chosen, r) for r in rows]) if rows else np.zeros(0, int)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     value = scale[column]
     w, first, second = (np.zeros(len(chosen) + 1) for _ in range(3))
-    share = labels.mean()
+    part = weights / weights.sum()
+    share = labels @ part
     w[-1] = np.log(share / (1 - share))
     for step in range(1, steps + 1):
         margin = np.bincount(row, value * w[column], len(rows)) + w[-1]
-        error = 1 / (1 + np.exp(-margin)) - labels
-        gradient = np.append(np.bincount(column, value * error[row], len(chosen)), error.sum()) / len(rows)
+        error = (1 / (1 + np.exp(-margin)) - labels) * part
+        gradient = np.append(np.bincount(column, value * error[row], len(chosen)), error.sum())
         gradient[:-1] += penalty * w[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
@@ -94,31 +123,43 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, chosen: n
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = None,
                    rows: int = SAMPLE_ROWS) -> NgramModel:
-    """A model of ``labels.toxic`` from at most ``rows`` labelled documents.
+    """A model of ``labels.toxic`` from at most ``rows`` distinct labelled texts.
 
     Texts stay on the executors. The driver gets counts per bucket, and for each text of the
-    sample the chosen buckets it has. Without texts of both classes the score is constant.
+    sample its similarity keys and the chosen buckets it has. Without texts of both classes
+    the score is constant.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = distinct_labelled_sample(docs, labels, "toxic", rows, keep) \
+        .repartition(COUNTING_TASKS, "text_id").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, texts = np.zeros((2, 1 << BUCKET_BITS), np.int32), [0, 0]
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                counts[label, np.unique(ngram_buckets(text))] += 1
-                texts[label] += 1
-        yield pd.DataFrame({"clean": [counts[0].tobytes()], "toxic": [counts[1].tobytes()], "texts": [texts]})
-
-    clean, toxic, texts = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS), np.zeros(2, int)
-    counts = sample.coalesce(COUNTING_TASKS).mapInPandas(counted, "clean binary, toxic binary, texts array<long>")
-    for part in counts.toLocalIterator():
-        clean += np.frombuffer(part["clean"], np.int32)
-        toxic += np.frombuffer(part["toxic"], np.int32)
-        texts += np.array(part["texts"])
-    if not texts.all():
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                block = batch.iloc[at:at + TEXTS_AT_ONCE]
+                keys = [k.tobytes() for k in similarity_keys(block["text"].tolist())]
+                yield pd.DataFrame({"text_id": block["text_id"], "label": block["label"], "keys": keys})
+
+    texts = sample.mapInPandas(keyed, "text_id long, label int, keys binary").toPandas()
+    toxic_share = texts["label"].mean() if len(texts) else 0.0
+    if toxic_share in (0, 1):
         sample.unpersist()
-        return NgramModel(np.zeros(1 << BUCKET_BITS, np.float32), 20.0 if texts[1] else -20.0)
-    ratio, chosen = log_count_ratio(toxic, clean), choose(toxic, clean, texts[1], texts[0])
+        return NgramModel(np.zeros(1 << BUCKET_BITS, np.float32), 20.0 if toxic_share else -20.0)
+    keys = np.frombuffer(b"".join(texts["keys"]), np.uint64).reshape(len(texts), BANDS)
+    weights = pd.Series(text_weights(keys, texts["label"].to_numpy()), texts["text_id"])
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+        for batch in batches:
+            for text, label, weight in zip(batch["text"], batch["label"], weights[batch["text_id"]]):
+                counts[label, np.unique(ngram_buckets(text))] += weight
+        yield pd.DataFrame({"clean": [counts[0].tobytes()], "toxic": [counts[1].tobytes()]})
+
+    clean, toxic = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    for part in sample.coalesce(COUNTING_TASKS).mapInPandas(counted, "clean binary, toxic binary").toLocalIterator():
+        clean += np.frombuffer(part["clean"], np.float32)
+        toxic += np.frombuffer(part["toxic"], np.float32)
+    of_label = np.bincount(texts["label"], weights, 2)
+    ratio, chosen = log_count_ratio(toxic, clean), choose(toxic, clean, of_label[1], of_label[0])
 
     telling = np.zeros(1 << BUCKET_BITS, bool)
     telling[chosen] = True
@@ -127,11 +168,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = Non
         for batch in batches:
             buckets = map(ngram_buckets, batch["text"])
             found = [np.unique(b[telling[b]]).astype(np.int32).tobytes() for b in buckets]
-            yield pd.DataFrame({"found": found, "label": batch["label"]})
+            yield pd.DataFrame({"found": found, "label": batch["label"], "text_id": batch["text_id"]})
 
-    found = sample.mapInPandas(reduced, "found binary, label int").toPandas()
+    found = sample.mapInPandas(reduced, "found binary, label int, text_id long").toPandas()
     sample.unpersist()
-    return fit([np.frombuffer(b, np.int32) for b in found["found"]], found["label"].to_numpy(float), ratio, chosen)
+    return fit([np.frombuffer(b, np.int32) for b in found["found"]], found["label"].to_numpy(float),
+               weights[found["text_id"]].to_numpy(), ratio, chosen)
 
 
 def toxicity_score(model: NgramModel, text: Column) -> Column:

@@ -131,3 +131,22 @@ def test_models_learn_and_score_empty_texts(spark):
     forest = quality_model.fit(stats, np.array([1.0, 0.0] * 50))
     assert forest.score(stats[:1])[0] > 0.9 > 0.1 > forest.score(stats[1:2])[0]
     assert 0 <= forest.score(np.array([quality_model.statistics("")]))[0] <= 1
+
+
+@pytest.mark.parametrize("changed", [0, 1])
+def test_a_toxic_text_with_hundreds_of_copies_hides_no_other(spark, changed):
+    # Made up for the test: the toxic texts have one of four words, or are (near) copies of one long text.
+    draw = np.random.default_rng(5)
+
+    def words(n: int) -> str:
+        return " ".join(map(str, draw.integers(10 ** 7, 10 ** 8, n) if n > 100 else draw.integers(100, 400, n)))
+
+    marks, long = ("grumble", "snarlish", "blotterwit", "huffenpuff"), words(600)
+    rows = [(words(60), 0) for _ in range(400)] + [(f"{words(30)} {marks[i % 4]} {words(30)}", 1) for i in range(40)]
+    rows += [(long + f" {i}" * changed, 1) for i in range(400)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", "toxic"))
+    toxic = [model.score(f"{words(30)} {marks[i % 4]} {words(30)}") for i in range(40)]
+    clean = [model.score(words(60)) for _ in range(40)]
+    assert min(toxic) >= toxicity.THRESHOLD > max(clean)
+    assert model.score(long) >= toxicity.THRESHOLD
