@@ -3,13 +3,18 @@
 Balanced label propagation: documents start in shards drawn from a hash of their id. In each
 round every linked document asks for the shard where most of its neighbours are, and shards
 accept up to their quota. The neighbours of a document are the other rows of its group, so a
-group of any size is tallied by counts and its pairs are never listed. Documents without
-links, and those that found no room, fill the shards up to quotas that differ by one row at
-most.
+group of any size is tallied by counts and its pairs are never listed.
+
+Groups that need a large part of a shard are few. They get their place first, in as few shards
+as the room allows. Where the other groups ask for more than a shard can hold, those that do
+not fit move on to the free room as a whole. Documents without links then fill the shards up
+to quotas that differ by one row at most.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from rollbook.sinks.storage import checkpoint_root
 
 SHARDS = 24
 ROUNDS = 5
-#: A group larger than this part of a shard is moved in pieces, so that it can share shards.
+#: A group larger than this part of a shard is placed before the others, and split if it has to be.
 PIECE = 0.5
 
 
@@ -37,6 +42,48 @@ def _counts(df: DataFrame, by: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
+def plan_groups(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int]]:
+    """Where the rows of each (group, size) go: (group, end of a span of its rows, shard).
+
+    The largest group comes first. A group goes to the fullest shard that can hold all that is
+    left of it, or else fills up the emptiest one. ``room`` is reduced by what is placed.
+    """
+    spans = []
+    for group, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        end = 0
+        while end < size:
+            whole = [s for s, free in enumerate(room) if free >= size - end]
+            shard = min(whole, key=room.__getitem__) if whole else max(range(len(room)), key=room.__getitem__)
+            taken = min(room[shard], size - end)
+            room[shard] -= taken
+            end += taken
+            spans.append((group, end, shard))
+    return spans
+
+
+def _by_plan(spans: list[tuple[int, int, int]], place: Column) -> Column:
+    """The shard of the row at ``place`` in its group; null for groups that have no span."""
+    found = [F.when((F.col("piece") == group) & (place < end), shard) for group, end, shard in spans]
+    return F.coalesce(*found, F.lit(None).cast("int"))
+
+
+def _by_room(room: list[int], place: Column) -> Column:
+    """The shard of ``place`` when the free rows of all shards are counted through."""
+    return sum((place >= F.lit(end)).cast("int") for end in accumulate(room))
+
+
+def _dealt_anew() -> Column:
+    """``piece`` unchanged, but Spark no longer counts on its partitioning and can split a large piece in a join."""
+    return F.col("piece").bitwiseXOR(F.lit(0)).alias("piece")
+
+
+def _majority(linked: DataFrame, turn: int) -> DataFrame:
+    """The shard that holds most of each piece, as ``wanted``."""
+    tally = linked.groupBy("piece", "shard").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct("n", F.xxhash64("piece", "shard", F.lit(turn)), "shard")
+    return tally.groupBy("piece").agg(F.max(rank).alias("top")).select(_dealt_anew(), F.col("top.shard").alias("wanted"))
+
+
 def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
     """``linked`` (columns ``piece`` and ``shard`` among others) after the moves of all rounds.
 
@@ -46,11 +93,7 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
     """
     shards = len(quotas)
     for turn in range(rounds):
-        tally = linked.groupBy("piece", "shard").agg(F.count(F.lit(1)).alias("n"))
-        rank = F.struct("n", F.xxhash64("piece", "shard", F.lit(turn)), "shard")
-        wanted = tally.groupBy("piece").agg(F.max(rank).alias("top")) \
-            .select("piece", F.col("top.shard").alias("wanted"))
-        asking = linked.join(wanted, "piece").persist(StorageLevel.MEMORY_AND_DISK)
+        asking = linked.join(_majority(linked, turn), "piece").persist(StorageLevel.MEMORY_AND_DISK)
         moving = asking.where("wanted <> shard")
         arriving = _counts(moving, "wanted", shards)
         if not sum(arriving):
@@ -66,6 +109,35 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
     return linked
 
 
+def settle(linked: DataFrame, room: list[int]) -> DataFrame:
+    """``linked`` with each piece in one shard, as long as a shard has room for all of it.
+
+    ``room`` is reduced by what is placed. Pieces stay in the shard that holds most of them, up
+    to its room. The others are lined up along the free room of all shards. Only those across
+    the end of a shard, fewer than there are shards, are placed one by one.
+    """
+    shards = len(room)
+    by_piece = {"row_hash": F.xxhash64("piece"), "order": [F.col("piece"), F.col("draw")]}
+    gathered = linked.drop("shard").join(_majority(linked, 0).withColumnRenamed("wanted", "shard"), "piece").checkpoint()
+    numbered = position_in_group(gathered, ["shard"], name="place", **by_piece)
+    last = numbered.groupBy("piece", "shard").agg(F.max("place").alias("last"))
+    staying = last.where(F.col("last") < _per_shard(room, F.col("shard"))).select(_dealt_anew(), F.lit(True).alias("stays"))
+    known = gathered.join(staying, "piece", "left").checkpoint()
+    placed = known.where("stays").drop("stays")
+    room[:] = [free - used for free, used in zip(room, _counts(placed, "shard", shards))]
+
+    moving = known.where("stays IS NULL").drop("stays", "shard")
+    lined = position_in_group(moving, [], name="place", **by_piece).checkpoint()
+    ends = lined.groupBy("piece").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+        .withColumn("shard", F.when(_by_room(room, F.col("first")) == _by_room(room, F.col("last")),
+                                    _by_room(room, F.col("first")))).checkpoint()
+    lined = lined.join(ends, "piece").checkpoint()
+    room[:] = [free - used for free, used in zip(room, _counts(lined.where("shard IS NOT NULL"), "shard", shards))]
+    across = [(r["piece"], r["last"] - r["first"] + 1) for r in ends.where("shard IS NULL").collect()]
+    planned = _by_plan(plan_groups(across, room), F.col("place") - F.col("first"))
+    return placed.unionByName(lined.withColumn("shard", F.coalesce("shard", planned)).drop("place", "first", "last"))
+
+
 def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, id_col: str = "doc_id",
                   rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
@@ -83,29 +155,21 @@ def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, id_col:
     rows = rows.join(sizes, "piece", "left").persist(StorageLevel.MEMORY_AND_DISK)
     quotas = _quotas(rows.count(), shards)
 
-    most = max(1, int(quotas[0] * PIECE))
-    part = F.pmod(F.xxhash64("draw", F.lit("part")), F.ceil(F.col("members") / F.lit(most)).cast("long"))
-    linked = rows.where("members IS NOT NULL").select(
-        "row", "draw", F.xxhash64("piece", part).alias("piece"),
-        F.pmod(F.col("draw"), F.lit(shards)).cast("int").alias("shard"))
-    linked = position_in_group(propagate(linked.checkpoint(), quotas, rounds), ["shard"],
-                               F.xxhash64("piece"), "slot", [F.col("piece"), F.col("draw")]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    fits = F.col("slot") < _per_shard(quotas, F.col("shard"))
-    placed = linked.where(fits)
-    taken = _counts(placed, "shard", shards)
-
-    rest = rows.where("members IS NULL").select("row", "draw") \
-        .unionByName(linked.where(~fits).select("row", "draw")).persist(StorageLevel.MEMORY_AND_DISK)
-    ends, total = [], 0
-    for quota, used in zip(quotas, taken):
-        total += quota - used
-        ends.append(total)
-    starts = [0, *ends[:-1]]
-    shard = sum((F.col("place") >= F.lit(e)).cast("int") for e in ends)
-    filled = position_in_group(rest, [], F.col("draw"), "place").withColumn("shard", shard) \
-        .withColumn("slot", F.col("place") - _per_shard(starts, F.col("shard")) + _per_shard(taken, F.col("shard")))
-    return placed.select("row.*", "shard", "slot").unionByName(filled.select("row.*", "shard", "slot"))
+    room, most = list(quotas), max(1, int(quotas[0] * PIECE))
+    # fewer than 1 / PIECE groups for each shard, or one for each two rows of a tiny table
+    large = [(r["piece"], r["members"]) for r in sizes.where(F.col("members") > most).collect()]
+    spans = plan_groups(large, room)
+    first = position_in_group(rows.where(F.col("members") > most), ["piece"], F.col("draw"), "place") \
+        .select("row", "draw", _by_plan(spans, F.col("place")).alias("shard"))
+
+    linked = rows.where(F.col("members") <= most).select(
+        "row", "draw", "piece", F.pmod(F.col("draw"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
+    settled = settle(propagate(linked, room, rounds), room).select("row", "draw", "shard")
+
+    single = position_in_group(rows.where("members IS NULL"), [], F.col("draw"), "place") \
+        .select("row", "draw", _by_room(room, F.col("place")).alias("shard"))
+    placed = first.unionByName(settled).unionByName(single).checkpoint()
+    return position_in_group(placed, ["shard"], F.col("draw"), "slot").select("row.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,17 @@ def test_shards_differ_by_one_row_and_keep_groups(spark):
     assert (sizes["max"] + 1 == sizes["size"]).all() and (sizes["nunique"] == sizes["size"]).all()
 
 
+def test_groups_that_fit_into_a_shard_are_not_split(spark):
+    # a group of a third of the rows, 300 groups of 2 to 9 rows, and rows of their own
+    groups = [-1] * 1000 + [g for g in range(300) for _ in range(2 + g % 8)]
+    groups += [None] * (3000 - len(groups))
+    df = spark.createDataFrame(list(enumerate(groups)), "doc_id long, g long")
+    out = sharding.assign_shards(df, F.when(F.col("g").isNotNull(), F.xxhash64("g")), shards=12).toPandas()
+    assert sorted(out["doc_id"]) == list(range(3000)) and (out.groupby("shard").size() == 250).all()
+    spread = out.groupby("g")["shard"].nunique()
+    assert spread.pop(-1) == 4 and (spread == 1).all()
+
+
 def test_trust_and_distrust_follow_links(spark):
     pages = spark.createDataFrame([
         (1, "http://a.com/", "<a href='http://b.org/x'>"), (2, "http://b.org/", None), (3, "http://e.net/es/", ""),
