@@ -4,8 +4,8 @@ A rule names a host and a path. It fits that host and its subdomains where the p
 starts with the rule's; of several rules the longest decides. Hosts that rules say nothing
 about are judged by two personalised PageRanks over the links between hosts. Trust starts at
 hosts with allowed pages and follows links. Distrust starts at hosts with blocked pages and
-follows links backwards, to those who link there. A host is blocked when more distrust than
-trust reaches it from other hosts.
+follows links backwards, to those who link there. Both count in full at the hosts where they
+start. A host is blocked when it has more distrust than trust.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``: what reaches each host from others over ``links``.
+    """``host``, ``trust`` and ``distrust``: each host's own share as a seed and what reaches it over ``links``.
 
     ``seeds`` has ``host``, ``kind`` (trust or distrust) and ``weight``. Both ranks run in the
     same joins. State is cut from its lineage every few rounds.
@@ -88,8 +88,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
     start = seeds.join(F.broadcast(total), "kind") \
         .select("kind", "host", (F.col("weight") / F.col("total") * (1 - damping)).alias("score")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    scores, reached = start, None
-    for turn in range(rounds if not shares.isEmpty() else 1):
+    scores = start
+    for turn in range(rounds if not shares.isEmpty() else 0):
         reached = shares.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]) \
             .groupBy("kind", F.col("target").alias("host")) \
             .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score"))
@@ -97,7 +97,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
             reached = reached.checkpoint()
         scores = start.unionByName(reached).groupBy("kind", "host").agg(F.sum("score").alias("score"))
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
-    return reached.groupBy("host").agg(of["trust"], of["distrust"])
+    return scores.groupBy("host").agg(of["trust"], of["distrust"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -99,6 +99,14 @@ def test_trust_and_distrust_follow_links(spark):
                    5: (None, "allow"), 6: ("www.example.com/en/", "allow")}
 
 
+def test_a_host_with_blocked_pages_only_is_distrusted_without_links(spark):
+    urls = ["http://a.net/es/1", "http://a.net/other", "http://b.net/other", "http://www.example.com/en/1"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = url_filter.judge_urls(pages, url_filter.rule_table(spark)).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "block", "allow", "allow"]
+    assert got[1].rule is None and got[1].distrust > 0
+
+
 def test_neighbours_match_brute_force(spark):
     data = np.random.default_rng(1).standard_normal((300, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
