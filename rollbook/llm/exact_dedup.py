@@ -1,12 +1,13 @@
-"""Exact duplicates, found with two Bloom passes so that rows without a copy never move.
+"""Exact duplicates, found with two passes over a filter so that texts without a copy never move.
 
 Texts are equal when they are identical without their white space (space, tab, line feed,
 vertical tab, form feed, carriage return). Of equal texts the one with the most code points
 stays, then the one with the smallest id.
 
 The first pass sets a few bits for each text's hash in one word of a filter and keeps the
-bits of those patterns that two or more rows have set. The second pass looks every row up in
-that filter. A row that is not found has no copy and passes straight through. The others are
+bits of those patterns that two or more rows have set. To count them, it shuffles a word number
+and a pattern for each distinct text of a task, but no text and no id. The second pass looks
+every row up in that filter. A row that is not found has no copy and passes straight through. The others are
 grouped by their SHA-256, so a false positive costs a shuffled row and never a wrong result.
 The filter has a fixed number of words and is therefore safe to broadcast at any input size.
 """
