@@ -8,6 +8,7 @@ encoded only once per worker process. The tokenizer library still does all of th
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,9 +16,14 @@ from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
 LONGEST = 64
-TOGETHER = 2_000
+TOGETHER = 500
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+#: Characters whose class and lower case are the same in every version of Unicode: printable ASCII,
+#: Latin letters of European languages and Vietnamese, and common punctuation.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſẠ-ỹ"
+COMMON = re.compile(rf"[\t\n\r -@\[-`{{-~{LATIN}–—‘’“”…€¡¿«»°§]*")
+
 
 class Remembered(dict):
     """What pieces encode to. Long pieces are forgotten after each use, all when there are many."""
@@ -38,43 +44,42 @@ class Remembered(dict):
 
 
 class WordEncoder:
-    """Ids of whole texts under a vocabulary that drops white space.
+    """Ids of whole texts under a vocabulary that drops white space and case.
 
-    Texts are cut at spaces and line ends. New words are encoded as one text, with the digit
-    ``MARK`` between them: digits are always tokens of their own. Words that hold it are encoded
-    alone.
+    It splits texts into words, single digits and runs of other characters, and the last token of
+    each of them is marked as such. Texts of common characters are split here, and new parts are
+    encoded as one text, which the marks take apart again. All other texts, and those that may name
+    a special token, are encoded whole.
     """
 
-    MARK = "0"
+    PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^\s0-9{LATIN}]+")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
+        self.ends_part = np.array([name.endswith("</w>") for name in names])
         self.known = Remembered()
-        (self.mark,) = self._ids(self.MARK)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        plain = [w for w in words if self.MARK not in w]
-        ids = self._ids(f" {self.MARK} ".join(plain))
-        ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)] if plain else []
-        raw, start, found = ids.tobytes(), 0, {}
-        for word, end in zip(plain, ends):
-            found[word] = raw[4 * start:4 * end]
-            start = end + 1
-        return [found[w] if w in found else self._ids(w).tobytes() for w in words]
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        ids = self._ids(" ".join(parts))
+        raw, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends_part[ids]) + 4).tolist()
+        return [raw[s:e] for s, e in zip([0, *stops], stops, strict=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*cut)
-        self.known.learn(words, self._encode_words)
-        encoded = [b"".join(map(self.known.__getitem__, c)) for c in cut]
-        self.known.forget_long(words)
+        split = [self.PARTS.findall(t.lower()) if COMMON.fullmatch(t) and "<|" not in t else None
+                 for t in (t or "" for t in texts)]
+        parts = set().union(*(s for s in split if s))
+        self.known.learn(parts, self._encode_parts)
+        encoded = [self._ids(t).tobytes() if s is None else b"".join(map(self.known.__getitem__, s))
+                   for t, s in zip(texts, split)]
+        self.known.forget_long(parts)
         return encoded
 
 

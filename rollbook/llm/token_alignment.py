@@ -22,18 +22,21 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollbook.llm.remembered import Remembered
+from rollbook.llm.remembered import COMMON, Remembered
 from rollbook.llm.token_files import in_slices
+from rollbook.llm.token_ids import END_OF_TEXT, SPLIT_PATTERN
 from rollbook.sinks.storage import fresh_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -46,7 +49,6 @@ _WIDE_GROUP = 1 << 16  # groups with more links than this are counted by distinc
 _SPACE = r"\s\u180e\u200b\ufeff"
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?= [^{_SPACE}])")
 _UNEVEN = re.compile(rf"[{_SPACE}] | [{_SPACE}]| \Z")
-_EDGE = re.compile(rf"\A[{_SPACE}]|[{_SPACE}]\Z|\A\Z")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -77,40 +79,26 @@ class TwoVocabularies:
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(pieces)]
+        ranks = {b: i for i, b in enumerate(self.first_bytes) if i != self.first.token_to_id(END_OF_TEXT)}
+        self.quick = tiktoken.Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.first_lengths = np.array([len(b) for b in self.first_bytes])
         self.second_lengths = np.array([len(b) for b in self.second_bytes])
         self.cuts_apply = not any(re.search("[^▁]▁", p) for p in pieces)
         self.known = Remembered()
 
-    def _both(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of space and ``text``, or ``None`` where one side does not give back its bytes."""
-        a = self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
-        b = self.second.encode(text)
-        whole = b" " + text.encode()
-        if b"".join(map(self.first_bytes.__getitem__, a)) != whole or \
-                b"".join(map(self.second_bytes.__getitem__, b)) != whole:
-            return None
-        return np.array(a, np.int32), np.array(b, np.int32)
+    def _first_ids(self, text: str) -> list[int]:
+        if COMMON.fullmatch(text):  # the quicker library splits these texts alike
+            return self.quick.encode_ordinary(text)
+        return self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_pieces(self, pieces: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Each piece's ids on both sides; pieces without white space at an end go as one text."""
-        inner = [p for p in pieces if not _EDGE.search(p)]
-        both, found = self._both(" ".join(inner)) if inner else None, {}
-        if both:
-            stops = np.cumsum([len(p.encode()) + 1 for p in inner])
-            sides = []
-            for ids, lengths in zip(both, (self.first_lengths, self.second_lengths)):
-                at = np.searchsorted(np.cumsum(lengths[ids]), stops) + 1
-                raw = ids.tobytes()
-                sides.append([raw[4 * s:4 * e] for s, e in zip([0, *at[:-1].tolist()], at.tolist())])
-            found = dict(zip(inner, zip(*sides)))
-        out = []
-        for p in pieces:
-            if p not in found:
-                alone = self._both(p)
-                found[p] = alone and (alone[0].tobytes(), alone[1].tobytes())
-            out.append(found[p])
-        return out
+        """Both sides' ids of a space and each piece, or ``None`` where one does not give back its bytes."""
+        found = []
+        for piece, b in zip(pieces, self.second.encode(pieces)):
+            a, whole = self._first_ids(" " + piece), b" " + piece.encode()
+            same = b"".join([self.first_bytes[i] for i in a]) == b"".join([self.second_bytes[i] for i in b]) == whole
+            found.append((array("i", a).tobytes(), array("i", b).tobytes()) if same else None)
+        return found
 
     def _cut(self, text: str) -> list[str]:
         whole = " " + text
@@ -127,12 +115,10 @@ class TwoVocabularies:
         self.known.learn(pieces, self._encode_pieces)
         out = []
         for text, c in zip(texts, cut):
-            found = [self.known[p] for p in c]
-            if None in found:
-                whole = self._both(text)
-                out.append((whole[0].tobytes(), whole[1].tobytes()) if whole else (b"", b""))
-            else:
-                out.append((b"".join([f[0] for f in found]), b"".join([f[1] for f in found])))
+            found = [self.known[p] for p in c] or [None]
+            if c and None in found:
+                found = self._encode_pieces([text])
+            out.append((b"".join([f[0] for f in found]), b"".join([f[1] for f in found])) if found[0] else (b"", b""))
         self.known.forget_long(pieces)
         return out
 

@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from rollbook.llm import token_alignment, token_files, whitening
-from rollbook.llm.remembered import WORD_VOCABULARY, WordEncoder
+from rollbook.llm.remembered import COMMON, WORD_VOCABULARY, WordEncoder
 from rollbook.sinks.storage import fresh_folder
 
 # Made up for the tests: nulls, blanks, repeated rows, special strings, rare letters, long texts.
@@ -29,7 +29,8 @@ def folder() -> str:
 def random_texts(n: int) -> list[str]:
     rng = np.random.default_rng(5)
     letters = list("ab cd  e\nf.,'0<|>▁éßΣİ\u0301\u00a0\u2003\u200b\ufeff\u180e汉ไ😀")
-    return ["".join(rng.choice(letters, rng.integers(1, 40))) for _ in range(n)]
+    common = [c for c in map(chr, range(0x2100)) if COMMON.fullmatch(c)] + list("   \n'sstmlvedr")
+    return ["".join(rng.choice(kind, rng.integers(1, 40))) for kind in (letters, common) for _ in range(n // 2)]
 
 
 def documents(spark, texts):
