@@ -15,19 +15,20 @@ streak marks are reported, with the latest date of the streak.
 Plan shape: the sessions are cut to the lookback before they are joined to the attendance
 table (the largest table), so the join and everything after it only sees 32 days; runtime
 filters from that small side also prune the attendance side before its shuffle. The two
-semi-join sides are one day of data. The streak itself is the window-free trailing-run
-operator.
+semi-join sides are one day of data. The streak itself is found by the trailing-run operator,
+which summarizes blocks of record ids, so a student with very many marks is no single task's work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, in_lookback, parse_date
-from rollbook.operators.streaks import trailing_run
+from rollbook.operators.running import running_sum
+from rollbook.operators.streaks import SPAN, trailing_run
 from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_groups
 from rollbook.sources.tables import SchoolTables, read_marks_store, read_table
 
@@ -141,20 +142,20 @@ def absence_report_for(tables: SchoolTables, clock: RunClock, keep_all: bool = F
 
 
 def build_running_presence_count(attendance: DataFrame, sessions: DataFrame, clock: RunClock,
-                                 lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+                                 lag_days: int = 0, lookback_days: int = LOOKBACK_DAYS,
+                                 span: int = SPAN) -> DataFrame:
     """Per mark the streaks are computed from, the presences of its pair at or after it in
     record-id order.
 
-    A running conditional sum: a window per (group, student) ordered by descending id with
-    the default RANGE frame, so repeated rows share their count. Each window partition is one
-    student's marks in one group over the 32-day lookback.
+    Repeated rows share their count. A pair's marks are counted in blocks of record ids (see
+    :func:`rollbook.operators.running.running_sum`), so no pair is counted in one task.
     """
     marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
-    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi")
-    w = Window.partitionBy("group_id", "student_id").orderBy(F.col("id").desc())
-    flag = F.when(is_presence(), 1).otherwise(0)
-    counted = in_groups.select("id", "group_id", "student_id", "status", "date_attendance",
-                               F.sum(flag).over(w).cast("long").alias("presences_after"))
+    in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi") \
+        .select("id", "group_id", "student_id", "status", "date_attendance")
+    counted = running_sum(in_groups, ["group_id", "student_id"], block=-F.floor(F.col("id") / span),
+                          order=[F.col("id").desc()], value=F.when(is_presence(), 1).otherwise(0),
+                          name="presences_after")
     return with_anchor_students(counted, marks, clock, lag_days)
 
 

@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, in_lookback
+from rollbook.operators.running import running_sum
+from rollbook.operators.streaks import SPAN
 from rollbook.plans.absence import LOOKBACK_DAYS, all_marks, build_marks, is_absence, is_presence
 from rollbook.plans.care import build_active_groups
 from rollbook.sinks.storage import fresh_folder
 from rollbook.sources.tables import SchoolTables, read_table
 
+# Days since 1970 take this many bits until the year 2149.
+DAY_BITS = 16
+
+
 def _one():
     return F.lit(1)
 
@@ -50,36 +56,55 @@ def build_duplicate_attendance_records(attendance: DataFrame) -> DataFrame:
     return per.where(F.col("records") >= 2)
 
 
-def build_out_of_order_marks(marks: DataFrame) -> DataFrame:
-    """Marks with another mark of the same pair dated later but entered earlier (smaller id).
-
-    Candidates are found without comparing marks pairwise. One window pass over each
-    (group, student) pair, ordered by day, gives every mark the smallest id dated after its
-    day and the largest id dated before it (RANGE frames, so marks of the same day never
-    count). A mark can only have a later-dated, earlier-entered partner if its id exceeds the
-    first bound, and it can only be such a partner if its id is below the second. The two
-    candidate sets are then joined on the pair, and the join keeps exactly the counted
-    (mark, partner) relation. Every step after the window's shuffle keeps the pair
-    partitioning, so the plan shuffles the marks once.
+def _out_of_place(marks: DataFrame, span: int) -> DataFrame:
+    """Distinct marks that have a later-dated mark of their pair entered before them (``late``) or an
+    earlier-dated one entered after them (``early``), with their number of ``copies`` and the dates
+    furthest off. Blocks of record ids are searched on their own and then against one another."""
+    keys = ["group_id", "student_id"]
+    cut = marks.where(F.col("group_id").isNotNull()).select(
+        "id", *keys, "date_attendance", "status", F.floor(F.col("id") / span).alias("_block")).repartition(*keys, "_block")
+    inside, pair = Window.partitionBy(*keys, "_block"), Window.partitionBy(*keys)
+    blocks = cut.groupBy(*keys, "_block").agg(F.max("date_attendance").alias("_last"), F.min("date_attendance").alias("_first"))
+    blocks = blocks.select(
+        *keys, "_block",
+        F.max("_last").over(pair.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_last"),
+        F.min("_first").over(pair.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)).alias("_first"))
+    tagged = cut.withColumns({
+        "_last_here": F.max("date_attendance").over(inside.orderBy("id").rangeBetween(Window.unboundedPreceding, -1)),
+        "_first_here": F.min("date_attendance").over(inside.orderBy(F.desc("id")).rangeBetween(Window.unboundedPreceding, -1)),
+    }).join(blocks, [*keys, "_block"])
+    last, first = F.greatest("_last_here", "_last"), F.least("_first_here", "_first")
+    late = F.coalesce(last > F.col("date_attendance"), F.lit(False))
+    early = F.coalesce(first < F.col("date_attendance"), F.lit(False))
+    return tagged.where(late | early).groupBy("id", *keys, "date_attendance", "status").agg(
+        F.count(_one()).alias("copies"), F.max(late).alias("late"), F.max(early).alias("early"),
+        F.max(F.unix_date(last)).alias("last"), F.min(F.unix_date(first)).alias("first"))
+
+
+def build_out_of_order_marks(marks: DataFrame, span: int = SPAN) -> DataFrame:
+    """Marks with other marks of the same pair dated later but entered earlier (smaller id), and
+    how many.
+
+    No two marks are compared. The days are halved again and again: of two neighbouring stretches
+    of ``2**level`` days, a mark in the earlier one counts the marks of the later one with smaller
+    ids, a running sum in id order. Over all levels this counts every later day once. So each mark
+    that is out of place takes at most one row per level, however long its pair's history is, and
+    blocks of ids spread a long history over tasks.
     """
     keys = ["group_id", "student_id"]
-    m = marks.where(F.col("group_id").isNotNull()).select(
-        "id", *keys, "date_attendance", "status", F.unix_date("date_attendance").alias("_day"))
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    tagged = m.select(
-        "*",
-        F.min("id").over(by_day.rangeBetween(1, Window.unboundedFollowing)).alias("_min_after"),
-        F.max("id").over(by_day.rangeBetween(Window.unboundedPreceding, -1)).alias("_max_before"))
-    late = tagged.where(F.col("id") > F.col("_min_after")) \
-        .select("id", *keys, "date_attendance", "status").distinct()
-    early = tagged.where(F.col("id") < F.col("_max_before")).select(
-        *[F.col(k).alias(f"_e_{k}") for k in keys],
-        F.col("id").alias("_e_id"), F.col("date_attendance").alias("_e_date"))
-    cond = [late[k] == early[f"_e_{k}"] for k in keys] + [
-        early["_e_date"] > late["date_attendance"], early["_e_id"] < late["id"]]
-    pairs = late.join(early, cond, "inner")
-    return pairs.groupBy("id", *keys, "date_attendance", "status") \
-        .agg(F.count(_one()).alias("later_marks")) \
+    day, level = F.unix_date("date_attendance"), F.col("level")
+    stretch = F.expr("shiftright(unix_date(date_attendance), level)")
+    start = F.expr("shiftleft(shiftright(unix_date(date_attendance), level), level)")
+    asks = F.col("late") & (stretch % 2 == 0) & (start + F.expr("shiftleft(1, level)") <= F.col("last"))
+    counts = F.col("early") & (stretch % 2 == 1) & (start > F.col("first"))
+    rows = _out_of_place(marks, span).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS)))) \
+        .where(day.isNotNull() & (asks | counts)) \
+        .select("id", *keys, "date_attendance", "status", "copies", level, F.shiftright(stretch, 1).alias("node"), asks.alias("asks"))
+    summed = running_sum(rows, [*keys, "level", "node"], block=F.floor(F.col("id") / span),
+                         order=[F.col("id"), F.col("asks").desc()],
+                         value=F.when(F.col("asks"), 0).otherwise(F.col("copies")), name="later_marks")
+    return summed.where(F.col("asks")).groupBy("id", *keys, "date_attendance", "status") \
+        .agg(F.sum("later_marks").alias("later_marks")).where(F.col("later_marks") > 0) \
         .select("id", "group_id", "student_id", "date_attendance", "status", "later_marks")
 
 
