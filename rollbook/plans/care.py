@@ -29,9 +29,6 @@ ACTIVE_GROUP_COLUMNS = ("group_id", "name", "type", "vip_level", "vip_session",
                         "shift_time", "start_date", "expired_date", "count_students")
 CARE_REPORT_COLUMNS = ACTIVE_GROUP_COLUMNS + ("session_count", "care_stage")
 
-# The spreadsheet label of the care stage column ("care round").
-CARE_STAGE_LABEL = "đợt chăm sóc"
-
 
 # ---------------------------------------------------------------------------------------
 # builders: DataFrames in, DataFrame out

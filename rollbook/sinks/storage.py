@@ -58,6 +58,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that appears with its whole contents; fails if the path exists."""
+    fs, p = _fs_path(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{p.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job made itself with :func:`fresh_folder`."""
     fs, p = _fs_path(spark, path)

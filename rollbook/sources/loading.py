@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,6 +18,9 @@ _WIDENINGS = {
 }
 
 
+_FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds a type that cannot be read as declared."""
 
@@ -34,10 +40,23 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, name: str, declared: T.StructType) -> None:
+    """Check every part file of a table against its declared schema.
+
+    A column that only one file lacks would otherwise load as NULLs. Each file's footer is read by a
+    small Spark job of its own, several at a time, so any store that Spark reads will do. Only
+    schemas reach the driver.
+    """
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(f"{name} ({file.rsplit('/', 1)[-1]})", found, declared)
+
+
 def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table after checking its file schema (footers only) against the declared one."""
+    """Read a table after checking the schemas of all its files (footers only)."""
     path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, SCHEMAS[name])
+    check_files(spark, path, name, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
