@@ -1,13 +1,13 @@
 """Merge by key into a stored, date-partitioned Parquet table.
 
-Each batch replaces the stored row of every key it carries and inserts keys that are new.
-Only the partitions the batch touches are read and rewritten (dynamic partition overwrite);
-all other partitions stay as they are. A key's rows are assumed to be copies of one another
-(the same key always lands in the same partition), so applying a batch again, or batches in
-another order, leaves the same table.
-
-The merged partitions are checkpointed to the shared checkpoint folder before they are
-written back, which cuts the dependency on the files being replaced.
+Each batch replaces the stored row of every key it carries and inserts keys that are new. The row may
+have moved to another partition since: an index beside the table (``_places``, ignored by readers)
+tells in which partition each key is stored. So a batch reads and rewrites only the partitions that
+its rows come from and go to, and the stretches of the index that hold its keys.
+
+The table is written before the index. If a merge stops halfway, apply its batch again before any
+other: the old places are still known then, so the result is the same as without the stop. Applying a
+batch again later changes nothing either.
 """
 
 from __future__ import annotations
@@ -15,32 +15,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sinks.storage import checkpoint_root, list_children
+from rollbook.sinks.storage import fresh_folder, list_children
+
+INDEX = "_places"
+STRETCH = 1 << 22  # keys of this range share one partition of the index
+
+
+def _stored(spark: SparkSession, folder: str, schema, partition_col: str, values: list) -> DataFrame:
+    """The rows of the given partitions; no rows where nothing is stored yet."""
+    if not any(n.startswith(f"{partition_col}=") for n in list_children(spark, folder)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col(partition_col).isin(values))
+
+
+def _replace_partitions(rows: DataFrame, folder: str, partition_col: str, key: str) -> None:
+    rows.repartitionByRange(partition_col, key).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(folder)
 
 
-def _has_data(spark: SparkSession, target: str, partition_col: str) -> bool:
-    return any(n.startswith(f"{partition_col}=") for n in list_children(spark, target))
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A copy of ``df`` in the shared work folder, which no longer depends on the files it came from."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def merge_by_key(batch: DataFrame, target: str, key: str = "id",
                  partition_col: str = "date_attendance") -> None:
+    """Merge ``batch`` into the table at ``target``. ``key`` holds integers that are not null; of rows
+    with the same key in one batch, any one is kept. Rows without a partition value are left out."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    rows = batch.dropDuplicates([key])
-    columns = rows.columns
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _has_data(spark, target, partition_col):
-        rows.repartitionByRange(partition_col, key).write.mode("overwrite").options(**writer_opts) \
-            .partitionBy(partition_col).parquet(target)
+    rows = _written(batch.where(F.col(partition_col).isNotNull()).dropDuplicates([key]), "merge-batch")
+    places = rows.select(key, partition_col, F.floor(F.col(key) / STRETCH).cast("long").alias("stretch"))
+
+    # one value per partition and per stretch of keys that the batch touches
+    stretches = [r[0] for r in places.select("stretch").distinct().collect()]
+    if not stretches:
         return
-    # the partition values one batch touches: at most one per calendar day
-    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    stored = spark.read.parquet(target).where(F.col(partition_col).isin(touched)) \
-        .withColumn(partition_col, F.col(partition_col).cast(rows.schema[partition_col].dataType))
-    kept = stored.select(*columns).join(rows.select(key), key, "left_anti")
-    merged = kept.unionByName(rows).checkpoint(eager=True)
-    merged.repartitionByRange(partition_col, key).write.mode("overwrite").options(**writer_opts) \
-        .partitionBy(partition_col).parquet(target)
+    index = f"{target.rstrip('/')}/{INDEX}"
+    known = _stored(spark, index, places.schema, "stretch", stretches)
+    before = known.join(rows.select(key), key, "left_semi").select(partition_col)
+    touched = [r[0] for r in before.unionByName(rows.select(partition_col)).distinct().collect()]
+
+    stored = _stored(spark, target, rows.schema, partition_col, touched).select(*rows.columns)
+    merged = _written(stored.join(rows.select(key), key, "left_anti").unionByName(rows), "merged")
+    _replace_partitions(merged, target, partition_col, key)
+    # a partition that lost its last row has nothing to be replaced by, so it is emptied by itself
+    left = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    for value in set(touched) - left:
+        merged.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{target}/{partition_col}={value}")
+
+    others = known.select(*places.columns).join(rows.select(key), key, "left_anti")
+    _replace_partitions(_written(others.unionByName(places), "places"), index, "stretch", key)
+
+
+def holds_one_row_per_key(spark: SparkSession, target: str) -> bool:
+    """Whether the table at ``target`` was built by :func:`merge_by_key`."""
+    return INDEX in list_children(spark, target)
 
 
 def read_merged(spark: SparkSession, target: str, columns, partition_col: str = "date_attendance",

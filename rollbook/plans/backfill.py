@@ -26,9 +26,14 @@ from rollbook.functions.clock import DEFAULT_SINCE, parse_date, parse_time_of_da
 from rollbook.functions.milestones import care_stage
 from rollbook.operators.streaks import trailing_run
 from rollbook.plans.absence import LOOKBACK_DAYS, MIN_STREAK, build_marks, is_presence
-from rollbook.plans.care import build_group_headcounts, daily_session_counts
+from rollbook.plans.care import CARE_REPORT_COLUMNS, build_group_headcounts, daily_session_counts
+from rollbook.sinks.storage import fresh_folder
+from rollbook.sinks.tables import read_history
 from rollbook.sources.tables import SchoolTables
 
+# Calls are judged by the marks of this many days after them.
+FOLLOWUP_DAYS = 7
+
 BACKFILL_COLUMNS = ("run_date", "group_id", "name", "date_attendance", "student_id",
                     "continuous_missing_count")
 
@@ -104,23 +109,38 @@ def build_absence_backfill(tables: SchoolTables, first_day, last_day, time_of_da
     return named.select(*BACKFILL_COLUMNS)
 
 
+def _count_days(sessions: DataFrame, active: DataFrame, last: dt.date) -> DataFrame:
+    """Per group of ``active``, each session count it had on run days on which it was active, with
+    the ``first`` and ``last`` of them."""
+    counts = daily_session_counts(sessions.where(F.col("date_attendance") <= F.lit(last))
+                                  .join(active.select("group_id"), "group_id", "left_semi"))
+    following = F.lead("date_attendance").over(Window.partitionBy("group_id").orderBy("date_attendance"))
+    steps = counts.withColumn("_next", following).join(active, "group_id", "inner").withColumns({
+        "first": F.greatest(F.col("date_attendance"), F.col("first_active")),
+        "last": F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)), F.col("last_active"))})
+    return steps.where(F.col("first") <= F.col("last")).select("group_id", "type", "session_count", "first", "last")
+
+
 def build_care_report_backfill(tables: SchoolTables, first_day, last_day, time_of_day=None) -> DataFrame:
     first, last = parse_date(first_day), parse_date(last_day)
     active = active_run_days(tables.groups, tables.users, tables.memberships, first, last, time_of_day)
-    sessions = tables.sessions.where(F.col("date_attendance") <= F.lit(last)) \
-        .join(active.select("group_id"), "group_id", "left_semi")
-    counts = daily_session_counts(sessions)
-    w = Window.partitionBy("group_id").orderBy("date_attendance")
-    steps = counts.withColumn("_next", F.lead("date_attendance").over(w))
-    steps = steps.join(active, "group_id", "inner") \
-        .withColumn("care_stage", care_stage("type", "session_count")) \
-        .where(F.col("care_stage") > 0)
-    lo = F.greatest(F.col("date_attendance"), F.col("first_active"))
-    hi = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)), F.col("last_active"))
-    days = steps.where(lo <= hi).select(
-        F.explode(F.sequence(lo, hi)).alias("run_date"), "group_id", "type", "session_count",
-        "care_stage")
-    return days.select("run_date", "group_id", "type", "session_count", "care_stage")
+    due = _count_days(tables.sessions, active, last) \
+        .withColumn("care_stage", care_stage("type", "session_count")).where(F.col("care_stage") > 0)
+    return due.select(F.explode(F.sequence("first", "last")).alias("run_date"), "group_id", "type",
+                      "session_count", "care_stage")
+
+
+def build_care_report_history(tables: SchoolTables, first_day, last_day, time_of_day=None) -> DataFrame:
+    """The whole care report of every run day of a range, under its ``run_date``."""
+    first, last = parse_date(first_day), parse_date(last_day)
+    active = active_run_days(tables.groups, tables.users, tables.memberships, first, last, time_of_day)
+    details = tables.groups.withColumnRenamed("id", "group_id") \
+        .withColumn("expired_date", utc_date(F.col("expired_at"))) \
+        .join(build_group_headcounts(tables.users, tables.memberships), "group_id").drop("type")
+    days = _count_days(tables.sessions, active, last).join(details, "group_id") \
+        .withColumn("run_date", F.explode(F.sequence("first", "last"))) \
+        .withColumn("care_stage", care_stage("type", "session_count"))
+    return days.select("run_date", *CARE_REPORT_COLUMNS)
 
 
 def absence_backfill(spark: SparkSession, root: str, first_day="2024-02-15", last_day="2024-03-15",
@@ -139,3 +159,45 @@ def care_report_backfill(spark: SparkSession, root: str, first_day="2024-01-01",
     """The care reports of every run day of a range, computed in one job."""
     return build_care_report_backfill(SchoolTables.read(spark, root), first_day, last_day, time_of_day)
 
+
+def care_report_history(spark: SparkSession, root: str, first_day="2024-01-01", last_day="2024-03-15",
+                        time_of_day=None, history_path: str | None = None) -> DataFrame:
+    """Append the care report of every run day of a range to a history, and return the history.
+
+    All days are computed in one job and written by ``run_date``. Earlier rows stay as they are, so
+    a day that is appended again is there twice, as in the absence history.
+    """
+    history_path = history_path or fresh_folder(spark, "care-history")
+    days = build_care_report_history(SchoolTables.read(spark, root), first_day, last_day, time_of_day)
+    days.repartitionByRange("run_date", "group_id").write.mode("append").partitionBy("run_date").parquet(history_path)
+    return read_history(spark, history_path, ("run_date", *CARE_REPORT_COLUMNS), schema=days.schema)
+
+
+def build_followup_outcomes(tables: SchoolTables, first_day, last_day, time_of_day=None,
+                            days: int = FOLLOWUP_DAYS) -> DataFrame:
+    """New absence cases of every run day of a range, and the pair's marks in the ``days`` after it."""
+    first, last = parse_date(first_day), parse_date(last_day)
+    reports = build_absence_backfill(tables, first - dt.timedelta(days=1), last, time_of_day) \
+        .select("run_date", "group_id", "student_id", "continuous_missing_count")
+    known = reports.select(F.date_add("run_date", 1).alias("run_date"), "group_id", "student_id")
+    cases = reports.where(F.col("run_date") >= F.lit(first)).join(known, ["run_date", "group_id", "student_id"], "left_anti")
+
+    after = F.col("date_attendance").between(F.lit(first + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=days)))
+    marks = build_marks(tables.attendance, tables.sessions.where(after)) if tables.marks is None else tables.marks.where(after)
+    # one row per pair and day, copied to the at most seven call days before it
+    per_day = marks.groupBy("group_id", "student_id", "date_attendance").agg(
+        F.count(F.lit(1)).alias("records"), F.max(F.coalesce(is_presence(), F.lit(False))).alias("came"))
+    calls = F.sequence(F.date_sub("date_attendance", days), F.date_sub("date_attendance", 1))
+    outcomes = per_day.withColumn("run_date", F.explode(calls)).groupBy("run_date", "group_id", "student_id").agg(
+        F.sum("records").alias("records"), F.max("came").alias("returned"),
+        F.min(F.when(F.col("came"), F.col("date_attendance"))).alias("return_date"))
+    return cases.join(outcomes, ["run_date", "group_id", "student_id"], "left").select(
+        "run_date", "group_id", "student_id", "continuous_missing_count",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("returned", F.lit(False)).alias("returned"), "return_date")
+
+
+def absence_followup_outcomes(spark: SparkSession, root: str, first_day="2024-02-15", last_day="2024-03-08",
+                              time_of_day=None, marks_path: str | None = None) -> DataFrame:
+    """Whether students called as new absence cases came back to their class within a week."""
+    return build_followup_outcomes(SchoolTables.read(spark, root, marks_path), first_day, last_day, time_of_day)

@@ -60,7 +60,12 @@ def attendance_marks(spark: SparkSession, root: str, target: str | None = None)
 
 
 def upsert_marks(attendance_batch: DataFrame, sessions: DataFrame, target: str) -> None:
-    """Merge one batch of attendance records into the stored marks by record id."""
+    """Merge one batch of attendance records into the stored marks by record id.
+
+    The store has one row per record, also where the source repeats a row. Streaks count repeated
+    rows each time, so the absence reports do not read such a store; it serves jobs that want each
+    record once. Records without a session are left out.
+    """
     merge_by_key(build_marks(attendance_batch, sessions), target, key="id",
                  partition_col="date_attendance")
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rollbook.operators.merge import holds_one_row_per_key
+
 L, I, S = T.LongType(), T.IntegerType(), T.StringType()
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -62,7 +64,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_marks_store(spark: SparkSession, path: str) -> DataFrame:
-    """A stored marks table; filters on ``date_attendance`` prune its date partitions."""
+    """A stored marks table; filters on ``date_attendance`` prune its date partitions.
+
+    A store that was merged by record id is refused: it lacks the repeated rows that streaks count.
+    """
+    if holds_one_row_per_key(spark, path):
+        raise ValueError(f"{path} has one row per record; reports need a store written by attendance_marks")
     return spark.read.schema(MARKS_SCHEMA).parquet(path)
 
 

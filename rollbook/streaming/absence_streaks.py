@@ -1,104 +1,52 @@
-"""Today's absence streaks, kept current while attendance records arrive as a stream.
+"""Current absence streaks, kept current while attendance records arrive as a stream.
 
-The attendance table is the stream; sessions are read whole. Records are joined to the
-sessions of the lookback window (a stream-static join; records of other days or without a
-session cannot affect today's streaks) and aggregated per (group, student) by a streaming
-aggregation, whose state lives in Spark's state store:
+The attendance table is the stream; sessions are read whole. A streak is the run of a pair's absences
+after its last presence in record-id order, among the marks of a 32-day window. So of the marks that a
+pair has on one day, only the last presence and the absences after it can ever matter: whenever an
+earlier absence is in the window, so is the presence that ends it.
 
-* ``last_presence``: the highest record id among the pair's presences;
-* ``absences``: the (id, date) of each of the pair's absences in the window, repeats kept;
-* ``marked_on_day``: whether the pair has a mark on the run day.
-
-That state determines the pair's current run whatever order its records arrive in: the run
-is the absences whose id is above ``last_presence``. It is bounded by the pair's marks in
-the 32-day window. In update mode each micro-batch emits the state of the pairs it touched,
-written under the batch id; state and source offsets are committed with the checkpoint, so a
-replayed batch rewrites its own output and never applies a record twice. The current
-streaks are read from the newest state per pair: pairs with at least three absences after
-their last presence, whose group meets on the run day, and whose student has a mark that
-day in any group. Per batch, the work is proportional to the batch, not to the history.
+Each batch stores just these marks, for every (group, student, day) and span of ids. Summaries of
+several batches add up by being read together. Reading them applies the run instant, so the same
+store gives the streaks of any run day; it reads the days of that window only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rollbook.functions.clock import RunClock
-from rollbook.plans.absence import (MIN_STREAK, STREAK_COLUMNS, anchor_day_groups, is_presence,
-                                   lookback_sessions)
-from rollbook.sinks.storage import list_children
+from rollbook.operators.streaks import SPAN
+from rollbook.plans.absence import LOOKBACK_DAYS, build_absence_streaks, build_marks, is_presence
 from rollbook.sources.tables import SCHEMAS
-from rollbook.streaming.batches import file_stream, run_available
+from rollbook.streaming.batches import SummaryStore, file_stream, run_available
 
-STREAK_SCHEMA = T.StructType([
-    T.StructField("date_attendance", T.DateType()), T.StructField("group_id", T.LongType()),
-    T.StructField("student_id", T.LongType()),
-    T.StructField("continuous_missing_count", T.LongType()),
-])
-MARK = T.StructType([T.StructField("id", T.LongType()), T.StructField("date_attendance", T.DateType())])
-PAIR_STATE_SCHEMA = T.StructType([
-    T.StructField("group_id", T.LongType()), T.StructField("student_id", T.LongType()),
-    T.StructField("last_presence", T.LongType()),
-    T.StructField("absences", T.ArrayType(MARK)),
-    T.StructField("marked_on_day", T.BooleanType()),
-    T.StructField("batch", T.LongType()),
-])
 
+def run_ends(marks: DataFrame, span: int = SPAN) -> DataFrame:
+    """The marks that can still be in a run: per pair, day and span of ids, the last presence and
+    the absences after it."""
+    part = Window.partitionBy("group_id", "student_id", "date_attendance", F.floor(F.col("id") / span))
+    last = F.max(F.when(is_presence(), F.col("id"))).over(part)
+    kept = F.col("_last").isNull() | (F.col("id") > F.col("_last")) | ((F.col("id") == F.col("_last")) & is_presence())
+    return marks.withColumn("_last", last).where(kept).drop("_last")
 
-class AbsenceStreakStream:
-    def __init__(self, spark: SparkSession, sessions: DataFrame, state_root: str, as_of=None):
-        self.spark = spark
-        self.clock = RunClock.at(as_of)
-        self.sessions = sessions
-        self.window_sessions = lookback_sessions(sessions, self.clock).select(
-            F.col("id").alias("course_time_id"), "group_id", "date_attendance")
-        self.state_root = state_root.rstrip("/")
-        self.pairs_root = f"{self.state_root}/pairs"
 
-    def pair_states(self, attendance: DataFrame) -> DataFrame:
-        """Streaming (group, student) state of the marks in the lookback window."""
-        marks = attendance.select("id", "course_time_id", "student_id", "status") \
-            .join(self.window_sessions, "course_time_id", "inner")
-        absent = F.coalesce(~is_presence(), F.lit(True))
-        return marks.groupBy("group_id", "student_id").agg(
-            F.max(F.when(is_presence(), F.col("id"))).alias("last_presence"),
-            F.collect_list(F.when(absent, F.struct("id", "date_attendance"))).alias("absences"),
-            F.max(F.col("date_attendance") == F.lit(self.clock.day)).alias("marked_on_day"))
+class AbsenceStreakStream:
+    def __init__(self, spark: SparkSession, sessions: DataFrame, state_root: str):
+        self.spark, self.sessions, self.state_root = spark, sessions, state_root.rstrip("/")
+        self.store = SummaryStore(spark, f"{self.state_root}/run-ends", "id long, student_id long, status int, group_id long")
 
-    def write_batch(self, states: DataFrame, batch_id: int) -> None:
-        states.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{self.pairs_root}/batch={batch_id}")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.add(run_ends(build_marks(batch, self.sessions)), batch_id, spread_by="id")
 
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
-        stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"],
-                             files_per_trigger)
-        writer = self.pair_states(stream).writeStream.outputMode("update") \
-            .foreachBatch(self.write_batch)
-        run_available(writer, f"{self.state_root}/checkpoint")
-
-    def latest_pairs(self) -> DataFrame:
-        """Per pair seen so far: its current run's length and last date, and the day flag."""
-        if not any(n.startswith("batch=") for n in list_children(self.spark, self.pairs_root)):
-            updates = self.spark.createDataFrame([], PAIR_STATE_SCHEMA)
-        else:
-            updates = self.spark.read.schema(PAIR_STATE_SCHEMA).parquet(self.pairs_root)
-        newest = updates.groupBy("group_id", "student_id").agg(
-            F.max_by(F.struct("last_presence", "absences", "marked_on_day"), "batch").alias("s"))
-        run = F.filter("s.absences", lambda m: F.col("s.last_presence").isNull()
-                       | (m["id"] > F.col("s.last_presence")))
-        return newest.select("group_id", "student_id",
-                             F.size(run).cast("long").alias("run_length"),
-                             F.array_max(F.transform(run, lambda m: m["date_attendance"])).alias("last_date"),
-                             F.col("s.marked_on_day").alias("marked_on_day"))
-
-    def current(self) -> DataFrame:
-        pairs = self.latest_pairs()
-        students = pairs.where(F.col("marked_on_day")).select("student_id").distinct()
-        runs = pairs.where(F.col("group_id").isNotNull()
-                           & (F.col("run_length") >= F.lit(MIN_STREAK))) \
-            .join(anchor_day_groups(self.sessions, self.clock), "group_id", "left_semi")
-        return runs.join(students, "student_id", "inner").select(
-            F.col("last_date").alias("date_attendance"), "group_id", "student_id",
-            F.col("run_length").alias("continuous_missing_count")).select(*STREAK_COLUMNS)
+        stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"], files_per_trigger)
+        run_available(stream.writeStream.foreachBatch(self.process), f"{self.state_root}/checkpoint")
+
+    def current(self, as_of=None) -> DataFrame:
+        """The streaks at a run instant, from all records that have arrived."""
+        clock = RunClock.at(as_of)
+        marks = self.store.read(clock.day - dt.timedelta(days=LOOKBACK_DAYS), clock.day)
+        return build_absence_streaks(None, self.sessions, clock, marks=marks)

@@ -1,80 +1,41 @@
 """Per group and day attendance counts, maintained while attendance records arrive as a stream.
 
-Records for any past day may arrive at any time, and the summary counts distinct students,
-which a streaming aggregate cannot merge. Each micro-batch therefore stores its marks
-partitioned by session date and then by its batch id (``date_attendance=D/batch=N``, written
-with dynamic partition overwrite, so a replayed batch replaces only its own files) and
-recomputes the summary of exactly the days it touched from all stored marks of those days;
-only those day folders are listed and read. The result is partitioned by date too, and only
-the touched days are overwritten. A day's summary is a function of the stored marks alone,
-so a replayed batch writes the same values again.
+The summary counts distinct students, which counts per batch cannot be added up to. Each batch
+therefore stores its counts per (group, day, student). These add up over batches, and the students of
+a day are the keys that it has. A record for any past day touches only its own key, and no stored mark
+is read again. Reading adds up the days asked for.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rollbook.plans.absence import build_marks
-from rollbook.plans.quality import build_attendance_daily_summary
+from rollbook.functions.clock import parse_date
+from rollbook.plans.absence import build_marks, is_presence
 from rollbook.sources.tables import SCHEMAS
-from rollbook.sinks.storage import list_children
-from rollbook.streaming.batches import file_stream, run_available
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("group_id", T.LongType()), T.StructField("date_attendance", T.DateType()),
-    T.StructField("records", T.LongType()), T.StructField("present", T.LongType()),
-    T.StructField("absent", T.LongType()), T.StructField("students", T.LongType()),
-])
-MARK_COLUMNS = ("id", "course_time_id", "student_id", "status", "group_id", "date_attendance")
-STORED_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("course_time_id", T.LongType()),
-    T.StructField("student_id", T.LongType()), T.StructField("status", T.IntegerType()),
-    T.StructField("group_id", T.LongType()), T.StructField("date_attendance", T.DateType()),
-    T.StructField("batch", T.LongType()),
-])
+from rollbook.streaming.batches import SummaryStore, file_stream, run_available
 
 
 class AttendanceSummaryStream:
     def __init__(self, spark: SparkSession, sessions: DataFrame, state_root: str):
-        self.spark = spark
-        self.sessions = sessions
-        self.state_root = state_root.rstrip("/")
-        self.marks_root = f"{self.state_root}/marks"
-        self.result_root = f"{self.state_root}/result"
+        self.spark, self.sessions, self.state_root = spark, sessions, state_root.rstrip("/")
+        self.store = SummaryStore(spark, f"{self.state_root}/counts", "group_id long, student_id long, records long, present long")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = build_marks(batch, self.sessions).withColumn("batch", F.lit(batch_id).cast("long")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # the days one batch touches: at most one value per calendar day
-            days = [r[0] for r in marks.select("date_attendance").distinct().collect()]
-            if not days:
-                return
-            marks.repartition("date_attendance").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("date_attendance", "batch").parquet(self.marks_root)
-        finally:
-            marks.unpersist()
-        day_folders = [f"{self.marks_root}/date_attendance={d.isoformat()}" for d in days]
-        stored = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.marks_root) \
-            .parquet(*day_folders).select(*MARK_COLUMNS)
-        summary = build_attendance_daily_summary(stored)
-        summary.repartitionByRange("date_attendance", "group_id").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("date_attendance").parquet(self.result_root)
+        counts = build_marks(batch, self.sessions).groupBy("group_id", "date_attendance", "student_id").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(is_presence()).alias("present"))
+        self.store.add(counts, batch_id, spread_by="student_id")
 
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
-        stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"],
-                             files_per_trigger)
-        run_available(stream.writeStream.foreachBatch(self.process),
-                      f"{self.state_root}/checkpoint")
-
-    def current(self) -> DataFrame:
-        if not any(n.startswith("date_attendance=") for n in list_children(self.spark, self.result_root)):
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        df = self.spark.read.parquet(self.result_root) \
-            .withColumn("date_attendance", F.col("date_attendance").cast("date"))
-        return df.select(*SUMMARY_SCHEMA.fieldNames())
+        stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"], files_per_trigger)
+        run_available(stream.writeStream.foreachBatch(self.process), f"{self.state_root}/checkpoint")
+
+    def current(self, first_day=None, last_day=None) -> DataFrame:
+        """The summary of all days, or of those from ``first_day`` through ``last_day``."""
+        counts = self.store.read(first_day and parse_date(first_day), last_day and parse_date(last_day))
+        students = counts.groupBy("group_id", "date_attendance", "student_id").agg(
+            F.sum("records").alias("records"), F.sum("present").alias("present"))
+        return students.groupBy("group_id", "date_attendance").agg(
+            F.sum("records").alias("records"), F.sum("present").alias("present"),
+            F.sum(F.col("records") - F.col("present")).alias("absent"), F.count(F.lit(1)).alias("students"))

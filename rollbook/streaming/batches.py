@@ -1,21 +1,21 @@
-"""Shared pieces of the streaming jobs: file-stream sources and batch-versioned outputs.
+"""Shared pieces of the streaming jobs: file-stream sources and stores that batches add to.
 
-Every streaming job here is a Structured Streaming query whose progress (source offsets and
-committed batches, plus any aggregation state) lives in its checkpoint folder. Each
-micro-batch writes its outputs into folders named by its batch id and only ever overwrites
-its own folders, so when Spark replays a batch after a restart the replay rewrites exactly
-what the interrupted attempt may have written: no row is lost or counted twice.
-
-Results are versioned: batch ``N`` writes ``result/batch=N`` and readers take the newest
-batch whose write completed (Spark's ``_SUCCESS`` marker).
+Every streaming job here is a Structured Streaming query whose progress (source offsets and committed
+batches) lives in its checkpoint folder. Each micro-batch reduces its rows to summaries that can be
+added up, and stores them by month and batch id. Nothing stored depends on a run instant: readers add up
+the days they need, so one store answers for any run day. A batch only ever overwrites its own
+folders, so when Spark replays one after a restart, no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.sinks.storage import list_children, path_exists
+from rollbook.sinks.storage import list_children
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -35,37 +35,30 @@ def run_available(query_builder, checkpoint: str):
     return query
 
 
-class VersionedTable:
-    """A table rewritten by every micro-batch, one folder per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
-
-    def committed(self) -> list[int]:
-        ids = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("batch="):
-                batch_id = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS"):
-                    ids.append(batch_id)
-        return sorted(ids)
-
-    def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder(batch_id))
-
-    def latest_before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in self.committed() if b < batch_id]
-        return self.read(earlier[-1]) if earlier else self.empty()
-
-    def latest(self) -> DataFrame:
-        ids = self.committed()
-        return self.read(ids[-1]) if ids else self.empty()
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.folder(batch_id))
+class SummaryStore:
+    """Dated summaries of all batches, partitioned by month and batch.
+
+    A batch touches few months, so it writes few files; within a month, files hold ranges of days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema = f"{schema}, date_attendance date, month string, batch long"
+
+    def add(self, summaries: DataFrame, batch_id: int, spread_by: str) -> None:
+        """Store a batch's summaries, replacing what an interrupted attempt may have left. A day's
+        rows are written by as many tasks as ranges of ``spread_by`` make them."""
+        summaries.withColumns({"month": F.date_format("date_attendance", "yyyy-MM"), "batch": F.lit(batch_id).cast("long")}) \
+            .repartitionByRange("date_attendance", spread_by).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(self.root)
+
+    def read(self, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        """The stored summaries from ``first_day`` through ``last_day``; only their months are read."""
+        if not any(n.startswith("month=") for n in list_children(self.spark, self.root)):
+            return self.spark.createDataFrame([], self.schema)
+        found = self.spark.read.schema(self.schema).parquet(self.root)
+        if first_day is not None:
+            found = found.where((F.col("month") >= f"{first_day:%Y-%m}") & (F.col("date_attendance") >= F.lit(first_day)))
+        if last_day is not None:
+            found = found.where((F.col("month") <= f"{last_day:%Y-%m}") & (F.col("date_attendance") <= F.lit(last_day)))
+        return found

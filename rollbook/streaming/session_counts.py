@@ -1,52 +1,34 @@
-"""Per-group session counts through the run day, maintained while sessions arrive as a stream.
+"""Per-group session counts through a run day, maintained while sessions arrive as a stream.
 
-A streaming aggregation: Spark keeps the count per group in its state store (checkpointed
-with the stream's progress). In update mode each micro-batch emits only the groups it
-changed, written under the batch id, so a batch costs in proportion to its own sessions,
-not to the number of groups. A replayed batch rewrites its own folder. The current counts
-are the newest row per group across the batch folders.
+Each batch stores its number of sessions per group and day. Reading adds up the days through the run
+day, so the same store gives the counts of any run day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rollbook.functions.clock import RunClock, dated_through
+from rollbook.functions.clock import RunClock
 from rollbook.sources.tables import SCHEMAS
-from rollbook.sinks.storage import list_children
-from rollbook.streaming.batches import file_stream, run_available
-
-COUNT_SCHEMA = T.StructType([T.StructField("group_id", T.LongType()),
-                             T.StructField("session_count", T.LongType())])
-STORED_SCHEMA = T.StructType(COUNT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+from rollbook.streaming.batches import SummaryStore, file_stream, run_available
 
 
 class SessionCountStream:
-    def __init__(self, spark: SparkSession, state_root: str, as_of=None):
-        self.spark = spark
-        self.clock = RunClock.at(as_of)
-        self.state_root = state_root.rstrip("/")
-        self.result_root = f"{self.state_root}/result"
-
-    def counts(self, sessions: DataFrame) -> DataFrame:
-        rows = sessions.where((F.col("group_id") > 0)
-                              & dated_through(F.col("date_attendance"), self.clock))
-        return rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("session_count"))
+    def __init__(self, spark: SparkSession, state_root: str):
+        self.spark, self.state_root = spark, state_root.rstrip("/")
+        self.store = SummaryStore(spark, f"{self.state_root}/counts", "group_id long, sessions long")
 
-    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{self.result_root}/batch={batch_id}")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(F.col("group_id") > 0).groupBy("group_id", "date_attendance") \
+            .agg(F.count(F.lit(1)).alias("sessions"))
+        self.store.add(counts, batch_id, spread_by="group_id")
 
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, source_dir, SCHEMAS["course_times_tbl"], files_per_trigger)
-        writer = self.counts(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        run_available(writer, f"{self.state_root}/checkpoint")
-
-    def current(self) -> DataFrame:
-        if not any(n.startswith("batch=") for n in list_children(self.spark, self.result_root)):
-            return self.spark.createDataFrame([], COUNT_SCHEMA)
-        updates = self.spark.read.schema(STORED_SCHEMA).parquet(self.result_root)
-        return updates.groupBy("group_id").agg(
-            F.max_by("session_count", "batch").alias("session_count"))
+        run_available(stream.writeStream.foreachBatch(self.process), f"{self.state_root}/checkpoint")
+
+    def current(self, as_of=None) -> DataFrame:
+        """Sessions per group dated through the day of a run instant."""
+        dated = self.store.read(last_day=RunClock.at(as_of).day)
+        return dated.groupBy("group_id").agg(F.sum("sessions").alias("session_count"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollbook.plans import absence, care, history, quality
+from rollbook.plans import absence, care, care_gaps, history, quality, rolls
 from tests.conftest import duck_rows, folder, rows
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
      quality.ATTENDANCE_DAILY_SUMMARY_SQL),
     ("student_absence_rates", quality.student_absence_rates, quality.STUDENT_ABSENCE_RATES_SQL),
     ("group_attendance_rates", quality.group_attendance_rates, quality.GROUP_ATTENDANCE_RATES_SQL),
+    ("incomplete_class_rolls", rolls.incomplete_class_rolls, rolls.INCOMPLETE_CLASS_ROLLS_SQL),
+    ("attendance_by_session_number", rolls.attendance_by_session_number, rolls.ATTENDANCE_BY_SESSION_NUMBER_SQL),
+    ("unreported_running_groups", care_gaps.unreported_running_groups, care_gaps.UNREPORTED_RUNNING_GROUPS_SQL),
     ("chronic_absentees_from_log", history.chronic_absentees_from_log,
      history.CHRONIC_ABSENTEES_FROM_LOG_SQL),
     ("log_rerun_duplicates", history.log_rerun_duplicates, history.LOG_RERUN_DUPLICATES_SQL),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans import sources
 from rollbook.plans.absence import build_marks
-from rollbook.sinks.storage import fresh_folder
-from rollbook.sources.loading import SchemaMismatch, check_schema, read_checked
-from rollbook.sources.tables import SCHEMAS, read_table
+from rollbook.sinks.storage import fresh_folder, path_exists
+from rollbook.sources.loading import SchemaMismatch, check_schema
+from rollbook.sources.tables import SCHEMAS, SOURCE_TABLES, read_marks_store, read_table
 from tests.conftest import folder, rows
 
 
@@ -33,12 +35,17 @@ def test_schema_check_rejects_missing_and_mismatched_columns(spark):
     check_schema("users", narrow, declared)
 
 
-def test_load_fails_before_writing(spark):
-    bad_root = fresh_folder(spark, "test-bad-source")
-    # a made-up users table whose flag column is text
-    spark.createDataFrame([(1, "yes")], "id long, is_tester string").write.parquet(f"{bad_root}/users.parquet")
-    with pytest.raises(SchemaMismatch):
-        read_checked(spark, bad_root, "users")
+@pytest.mark.parametrize("bad", ["lacks a column", "other type"])
+def test_load_fails_before_writing(spark, bad):
+    root, out = fresh_folder(spark, "test-source"), fresh_folder(spark, "test-target")
+    for name in SOURCE_TABLES:
+        read_table(spark, folder("odd"), name).write.parquet(f"{root}/{name}.parquet")
+    last = read_table(spark, folder("odd"), "course_time_students_tbl").limit(1)  # one bad part file
+    last = last.drop("status") if bad == "lacks a column" else last.withColumn("status", F.lit("x"))
+    last.write.mode("append").parquet(f"{root}/course_time_students_tbl.parquet")
+    with pytest.raises(SchemaMismatch, match="status"):
+        sources.load_school_tables(spark, root, out)
+    assert not path_exists(spark, out)
 
 
 def test_marks_store_round_trip(spark):
@@ -51,7 +58,8 @@ def test_marks_store_round_trip(spark):
 
 def test_upsert_is_idempotent_and_order_free(spark):
     root = folder("odd")
-    att, ses = read_table(spark, root, "course_time_students_tbl"), read_table(spark, root, "course_times_tbl")
+    att = read_table(spark, root, "course_time_students_tbl")
+    ses = read_table(spark, root, "course_times_tbl").where("date_attendance BETWEEN '2024-02-20' AND '2024-03-20'")
     bucket = F.pmod(F.xxhash64("id"), F.lit(3))
     parts = [att.where(bucket == i) for i in range(3)]
     one, two = fresh_folder(spark, "test-store"), fresh_folder(spark, "test-store")
@@ -64,6 +72,25 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert rows(sources.read_marks(spark, two)) == expected
 
 
+def test_a_record_that_moves_to_another_day_is_stored_once(spark):
+    # sessions 1 and 2 on two days; the records are made up for the test
+    sessions = spark.createDataFrame([(1, 9, dt.date(2024, 3, 1)), (2, 9, dt.date(2024, 3, 2))], SCHEMAS["course_times_tbl"])
+
+    def batch(*records):
+        return spark.createDataFrame([(i, s, 5, status, None) for i, s, status in records], SCHEMAS["course_time_students_tbl"])
+
+    store = fresh_folder(spark, "test-store")
+    moved = batch((10, 2, 0))
+    for records in (batch((10, 1, 1), (5_000_000, 2, 1)), moved, moved, batch((11, 3, 1)), batch()):
+        sources.upsert_marks(records, sessions, store)
+    assert [(r.id, r.course_time_id, r.status, r.date_attendance.day) for r in sources.read_marks(spark, store).orderBy("id").collect()] \
+        == [(10, 2, 0, 2), (5_000_000, 2, 1, 2)]
+    sources.upsert_marks(batch((10, 1, 1)), sessions, store)     # and back to the day it left empty
+    assert [r.date_attendance.day for r in sources.read_marks(spark, store).orderBy("id").collect()] == [1, 2]
+    with pytest.raises(ValueError, match="one row per record"):
+        read_marks_store(spark, store)
+
+
 def test_saved_sql_matches_dataframe_query(spark):
     from rollbook.plans import absence, care
     root = folder("sf0.01")
