@@ -31,6 +31,8 @@ FEATURES = 1024
 SMOOTHING = 1.0
 #: Tasks that count n-grams of the sample; each sends two counts per bucket to the driver.
 COUNTING_TASKS = 12
+#: Features that a step of the fit looks at together.
+FEATURES_AT_ONCE = 1 << 17
 #: Texts whose similarity keys are computed together.
 TEXTS_AT_ONCE = 500
 THRESHOLD = 0.3
@@ -97,28 +99,36 @@ def choose(toxic: np.ndarray, clean: np.ndarray, toxic_texts: float, clean_texts
     return np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, ratio: np.ndarray, chosen: np.ndarray,
-        steps: int = 150, rate: float = 0.1, penalty: float = 1e-4) -> NgramModel:
-    """Logistic regression by Adam over the scaled presence of the ``chosen`` buckets, with weighted rows."""
-    scale = ratio[chosen]
-    column = np.concatenate([np.searchsorted(chosen, r) for r in rows]) if rows else np.zeros(0, int)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    value = scale[column]
-    w, first, second = (np.zeros(len(chosen) + 1) for _ in range(3))
+def fit(places: np.ndarray, lengths: np.ndarray, labels: np.ndarray, weights: np.ndarray, scale: np.ndarray,
+        steps: int = 150, rate: float = 0.1, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression by Adam over scaled presence, with weighted texts.
+
+    ``places`` holds the features of all texts one after another, two bytes each, and ``lengths``
+    how many each text has. Every step goes through the texts in blocks, so memory beyond
+    ``places`` does not grow with them.
+    """
+    ends = np.cumsum(lengths)
+    blocks = np.searchsorted(ends, np.arange(0, ends[-1], FEATURES_AT_ONCE), "right")
+    blocks = [*np.unique(blocks).tolist(), len(lengths)]
+    w, first, second = (np.zeros(len(scale) + 1) for _ in range(3))
     part = weights / weights.sum()
     share = labels @ part
     w[-1] = np.log(share / (1 - share))
     for step in range(1, steps + 1):
-        margin = np.bincount(row, value * w[column], len(rows)) + w[-1]
-        error = (1 / (1 + np.exp(-margin)) - labels) * part
-        gradient = np.append(np.bincount(column, value * error[row], len(chosen)), error.sum())
-        gradient[:-1] += penalty * w[:-1]
+        scaled, gradient = scale * w[:-1], penalty * w
+        gradient[-1] = 0
+        for a, b in zip([0, *blocks], blocks):
+            start = ends[a - 1] if a else 0
+            found = places[start:ends[b - 1]] if b else places[:0]
+            sums = np.append(0, np.cumsum(scaled[found]))
+            margin = sums[ends[a:b] - start] - sums[ends[a:b] - lengths[a:b] - start] + w[-1]
+            error = (1 / (1 + np.exp(-margin)) - labels[a:b]) * part[a:b]
+            gradient[:-1] += scale * np.bincount(found, np.repeat(error, lengths[a:b]), len(scale))
+            gradient[-1] += error.sum()
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         w -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    weight = np.zeros(len(ratio), np.float32)
-    weight[chosen] = w[:-1] * scale
-    return NgramModel(weight, float(w[-1]))
+    return w[:-1], float(w[-1])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = None,
@@ -161,19 +171,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = Non
     of_label = np.bincount(texts["label"], weights, 2)
     ratio, chosen = log_count_ratio(toxic, clean), choose(toxic, clean, of_label[1], of_label[0])
 
-    telling = np.zeros(1 << BUCKET_BITS, bool)
-    telling[chosen] = True
+    place = np.full(1 << BUCKET_BITS, -1, np.int16)
+    place[chosen] = np.arange(len(chosen))
 
     def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            buckets = map(ngram_buckets, batch["text"])
-            found = [np.unique(b[telling[b]]).astype(np.int32).tobytes() for b in buckets]
+            found = [np.unique(p[p >= 0]).tobytes() for p in (place[ngram_buckets(t)] for t in batch["text"])]
             yield pd.DataFrame({"found": found, "label": batch["label"], "text_id": batch["text_id"]})
 
     found = sample.mapInPandas(reduced, "found binary, label int, text_id long").toPandas()
     sample.unpersist()
-    return fit([np.frombuffer(b, np.int32) for b in found["found"]], found["label"].to_numpy(float),
-               weights[found["text_id"]].to_numpy(), ratio, chosen)
+    lengths = found["found"].str.len().to_numpy(np.int64) // 2
+    places = np.frombuffer(b"".join(found.pop("found")), np.int16)
+    weight = np.zeros(1 << BUCKET_BITS, np.float32)
+    fitted, bias = fit(places, lengths, found["label"].to_numpy(float), weights[found["text_id"]].to_numpy(), ratio[chosen])
+    weight[chosen] = fitted * ratio[chosen]
+    return NgramModel(weight, bias)
 
 
 def toxicity_score(model: NgramModel, text: Column) -> Column:
