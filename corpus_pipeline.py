@@ -18,12 +18,23 @@ from rollbook.llm.toxicity import keep_clean, train_toxicity
 from rollbook.sinks.storage import fresh_folder
 
 
+#: Rows that Python functions get at once. Texts are long, and a task holds a batch several times.
+TEXTS_IN_BATCH = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out what the quality model rejects."""
+    """Leave out what the quality model rejects.
+
+    As the first stage, it also lowers the session's batch size for Python functions to
+    :data:`TEXTS_IN_BATCH`, unless it is lower already.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= TEXTS_IN_BATCH:
+        spark.conf.set(_BATCH_SETTING, str(TEXTS_IN_BATCH))
     return keep_good(docs, train_quality(_table(spark, root, "documents"), _table(spark, root, "labels")))
 
 
