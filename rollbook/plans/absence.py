@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import RunClock, in_lookback, parse_date
 from rollbook.operators.running import running_sum
 from rollbook.operators.streaks import SPAN, trailing_run
-from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_groups
+from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_group_members, build_active_groups
 from rollbook.sources.tables import SchoolTables, read_marks_store, read_table
 
 STREAK_COLUMNS = ("date_attendance", "group_id", "student_id", "continuous_missing_count")
@@ -272,9 +272,11 @@ def closed_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFram
     return build_closed_absence_cases(before, today, marks)
 
 
-def build_group_absence_share(active: DataFrame, report: DataFrame) -> DataFrame:
-    """Per active group: counted headcount, students on a current streak and their share."""
-    on_streak = report.groupBy("group_id").agg(F.countDistinct("student_id").alias("students_on_streak"))
+def build_group_absence_share(active: DataFrame, report: DataFrame, members: DataFrame) -> DataFrame:
+    """Per active group: counted headcount, how many of its ``members`` are on a current streak, and
+    their share."""
+    counted = members.select("group_id", F.col("user_id").alias("student_id"))
+    on_streak = report.join(counted, ["group_id", "student_id"], "left_semi").groupBy("group_id").agg(F.countDistinct("student_id").alias("students_on_streak"))
     joined = active.select("group_id", "name", "type", "count_students") \
         .join(on_streak, "group_id", "left")
     n = F.coalesce("students_on_streak", F.lit(0).cast("long"))
@@ -286,14 +288,14 @@ def group_absence_share(spark: SparkSession, root: str, as_of=None) -> DataFrame
     """Per active group, how many of its counted students are on a current absence streak.
 
     Classes where a large share of students stop coming are a teaching or schedule problem
-    rather than a set of individual cases, and the care team handles them as one. The share
-    can exceed 1: like the report, the streak count does not filter out testers or students
-    who are not members, while the headcount counts members who are not testers.
+    rather than a set of individual cases, and the care team handles them as one. Testers and
+    students who are not members are left out of both numbers, so the share is at most 1.
     """
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     active = build_active_groups(t.groups, t.users, t.memberships, clock)
     streaks = build_absence_streaks(t.attendance, t.sessions, clock, marks=t.marks)
-    return build_group_absence_share(active, build_absence_report(active, streaks))
+    return build_group_absence_share(active, build_absence_report(active, streaks),
+                                     build_active_group_members(active, t.users, t.memberships))
 
 
 def streak_length_distribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -455,7 +457,10 @@ FROM gone g
 
 GROUP_ABSENCE_SHARE_SQL = f"""
 WITH a AS ({ACTIVE_GROUPS_SQL}), r AS ({ABSENCE_REPORT_SQL}),
-     n AS (SELECT group_id, count(DISTINCT student_id) AS students_on_streak FROM r GROUP BY group_id)
+     n AS (SELECT group_id, count(DISTINCT student_id) AS students_on_streak FROM r
+           WHERE (group_id, student_id) IN (SELECT m.group_id, m.user_id FROM community_group_users m
+                                            JOIN users u ON u.id = m.user_id WHERE u.is_tester <> 1)
+           GROUP BY group_id)
 SELECT a.group_id, a.name, a.type, a.count_students, coalesce(n.students_on_streak, 0) AS students_on_streak,
        coalesce(n.students_on_streak, 0) / a.count_students AS streak_share
 FROM a LEFT JOIN n USING (group_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 from html.parser import HTMLParser
 
@@ -225,6 +226,26 @@ def test_every_named_reference_is_decoded(spark):
     assert {r.t: r.text for r in got} == html_text.NAMED_REFERENCES
 
 
+def test_references_decode_as_in_the_standard_library(spark):
+    # made up for the test: numbers of Windows characters, names without a semicolon, incomplete ones
+    texts = ["&#150;", "&#x80", "&#128;x", "&amp", "&lt", "&ampx;", "&notit;", "&notin;", "&copy2024", "&#", "&#x;", "&;", "&&amp;",
+             "&unknown;", "&Aacute &#65 &#x41g", "&#0;", "&#xD800;", "&#99999999999;", "&amp;lt;", "a&b=c"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", html_text.decode_references(F.col("t")).alias("text")).collect()
+    assert {r.t: r.text for r in got} == {t: html.unescape(t) for t in texts}
+
+
+def test_quoted_values_do_not_end_a_tag(spark):
+    # made up for the test
+    cells = {'a<b title="1>0">q</b>': "aq", "<i\nclass='>'>c</i>": "c", '<b title="x>q</b>': "q", "x < y > z": "x < y > z"}
+    got = spark.createDataFrame([(t,) for t in cells], "t string").select("t", cell_text(F.col("t")).alias("text")).collect()
+    assert {r.t: r.text for r in got} == cells
+    page = """<table data-x=' class="table table-bordered"' class="x">no</table>
+              <table title="a>b" class="table table-bordered">yes</table>"""
+    table = spark.createDataFrame([(page,)], "t string").select(html_text.result_table(F.col("t")).alias("t")).first()
+    assert table.t == "yes"
+
+
 def test_strict_integers_allow_spaces_only(spark):
     texts = [" 7 ", "007", "-3", "\t7", "7\n", "", "1.0"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(
