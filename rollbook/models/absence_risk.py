@@ -10,12 +10,13 @@ come from the pair's marks dated ``T-31`` through ``T`` (the report's lookback):
 
 The label is 1 when the pair is not on a streak of 3 or more at ``T`` but is on one at
 ``T+7``. Only pairs below the threshold at ``T`` are examples, since those are the students
-the care team could still call early. Marks are copied to the at most six weekly anchors
+the care team could still call early. Their group must be active on ``T``, as in the absence
+report, and test accounts are left out. Marks are copied to the at most six weekly anchors
 whose window (``T-31`` to ``T+7``) holds them, never to the whole calendar.
 
 A logistic regression (Spark ML) is fitted on all anchors but the latest labelled one,
 which is held out to measure ranking quality (area under the ROC curve). The job scores
-every pair at the run day itself.
+every such pair at the run day itself and states that quality beside the scores.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import RunClock
 from rollbook.operators.streaks import trailing_run
 from rollbook.plans.absence import LOOKBACK_DAYS, MIN_STREAK, build_marks, is_absence, is_presence
+from rollbook.plans.backfill import active_run_days
+from rollbook.plans.care import counted_users
 from rollbook.sources.tables import SchoolTables
 
 FEATURES = ("records", "absence_rate", "current_run", "recent_absences")
@@ -47,11 +50,11 @@ class RiskModel:
     holdout_auc: float | None
 
 
-def _anchored_marks(tables: SchoolTables, anchors: list[dt.date]) -> DataFrame:
+def _anchored_marks(tables: SchoolTables, anchors: list[dt.date], active: DataFrame) -> DataFrame:
     first = min(anchors) - dt.timedelta(days=LOOKBACK_DAYS)
     last = max(anchors) + dt.timedelta(days=HORIZON_DAYS)
     sessions = tables.sessions.where(F.col("date_attendance").between(F.lit(first), F.lit(last))
-                                     & F.col("group_id").isNotNull())
+                                     & (F.col("group_id") > 0)).join(active, "group_id", "left_semi")
     marks = build_marks(tables.attendance, sessions)
     anchor_list = F.array(*[F.lit(a) for a in anchors])
     in_window = lambda a: (F.col("date_attendance") >= F.date_sub(a, LOOKBACK_DAYS)) & \
@@ -59,9 +62,11 @@ def _anchored_marks(tables: SchoolTables, anchors: list[dt.date]) -> DataFrame:
     return marks.withColumn("anchor", F.explode(F.filter(anchor_list, in_window)))
 
 
-def build_examples(tables: SchoolTables, anchors: list[dt.date]) -> DataFrame:
+def build_examples(tables: SchoolTables, anchors: list[dt.date], time_of_day: dt.time | None = None) -> DataFrame:
     """Features and label per (anchor, group, student) with marks in the anchor's lookback."""
-    marks = _anchored_marks(tables, anchors)
+    active = active_run_days(tables.groups, tables.users, tables.memberships, min(anchors), max(anchors), time_of_day) \
+        .select("group_id", "first_active", "last_active")
+    marks = _anchored_marks(tables, anchors, active)
     past = marks.where(F.col("date_attendance") <= F.col("anchor"))
     feats = past.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("records"),
@@ -75,7 +80,9 @@ def build_examples(tables: SchoolTables, anchors: list[dt.date]) -> DataFrame:
                              length_name="run_later").select(*KEYS, "run_later")
     ex = feats.join(run_now, KEYS, "left").join(run_later, KEYS, "left").fillna(
         0, ["current_run", "run_later"])
-    ex = ex.where(F.col("current_run") < MIN_STREAK)
+    students = counted_users(tables.users).select(F.col("user_id").alias("student_id"))
+    ex = ex.where(F.col("current_run") < MIN_STREAK).join(students, "student_id").join(active, "group_id") \
+        .where(F.col("anchor").between(F.col("first_active"), F.col("last_active")))
     label = (F.col("run_later") >= MIN_STREAK).cast("double")
     return ex.select(*KEYS, *[F.col(c).cast("double") for c in FEATURES], label.alias("label"))
 
@@ -90,7 +97,7 @@ def _pipeline() -> Pipeline:
 def train(tables: SchoolTables, clock: RunClock, weeks: int = 6) -> tuple[RiskModel, DataFrame]:
     """Fit on anchors ``D-7k`` for k = 2..weeks, hold out ``D-7``; return model and held-out rows."""
     anchors = [clock.day - dt.timedelta(days=HORIZON_DAYS * k) for k in range(1, weeks + 1)]
-    examples = build_examples(tables, anchors)
+    examples = build_examples(tables, anchors, clock.as_of.time())
     holdout_day = anchors[0]
     train_rows = examples.where(F.col("anchor") < F.lit(holdout_day))
     held_out = examples.where(F.col("anchor") == F.lit(holdout_day))
@@ -104,14 +111,18 @@ def train(tables: SchoolTables, clock: RunClock, weeks: int = 6) -> tuple[RiskMo
 
 def score(model: RiskModel, tables: SchoolTables, clock: RunClock) -> DataFrame:
     """Risk per (group, student) not yet on a streak at the run day."""
-    current = build_examples(tables, [clock.day])
+    current = build_examples(tables, [clock.day], clock.as_of.time())
     scored = model.model.transform(current)
     return scored.select("group_id", "student_id", *FEATURES,
                          vector_to_array("probability")[1].alias("risk"))
 
 
 def absence_risk_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Risk scores of students likely to start a three-record streak in the coming week."""
+    """Risk scores of students likely to start a three-record streak in the coming week.
+
+    ``holdout_auc`` is the same in all rows: how well such scores ranked the students a week ago (0.5 is
+    chance; null if that week had no new streaks, or nothing else).
+    """
     tables, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
     model, _ = train(tables, clock)
-    return score(model, tables, clock)
+    return score(model, tables, clock).withColumn("holdout_auc", F.lit(model.holdout_auc).cast("double"))

@@ -26,10 +26,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import RunClock, in_lookback, parse_date
+from rollbook.functions.clock import DAY_MICROS, DEFAULT_SINCE, RunClock, in_lookback, parse_date
 from rollbook.operators.running import running_sum
 from rollbook.operators.streaks import SPAN, trailing_run
-from rollbook.plans.care import ACTIVE_GROUPS_SQL, build_active_group_members, build_active_groups
+from rollbook.plans.care import (ACTIVE_GROUPS_SQL, build_active_group_members, build_active_groups,
+                                 build_group_headcounts)
 from rollbook.sources.tables import SchoolTables, read_marks_store, read_table
 
 STREAK_COLUMNS = ("date_attendance", "group_id", "student_id", "continuous_missing_count")
@@ -258,18 +259,43 @@ def build_closed_absence_cases(before: DataFrame, today: DataFrame, marks: DataF
         *REPORT_COLUMNS, F.coalesce("came_back", F.lit(False)).alias("came_back"))
 
 
+def build_previous_meeting_report(tables: SchoolTables, clock: RunClock) -> DataFrame:
+    """For every group that meets on the run day, its absence report of its previous meeting day.
+
+    Few groups meet on two days in a row, so each group has its own earlier day, at most
+    ``LOOKBACK_DAYS`` back. The rules are those of the daily report on that day at the same time.
+    """
+    earlier = tables.sessions.where(in_lookback(F.col("date_attendance"), clock, 2 * LOOKBACK_DAYS, 1))
+    previous = earlier.where(F.col("date_attendance") >= clock.date(LOOKBACK_DAYS)) \
+        .join(anchor_day_groups(tables.sessions, clock), "group_id", "left_semi") \
+        .groupBy("group_id").agg(F.max("date_attendance").alias("_met"))
+    kept = earlier.join(previous, "group_id").where(
+        F.col("date_attendance").between(F.date_sub("_met", LOOKBACK_DAYS), F.col("_met"))).drop("_met")
+    streaks = streaks_of(build_marks(tables.attendance, kept))
+
+    days = previous.select(F.col("_met").alias("date_attendance")).distinct()
+    marked = build_marks(tables.attendance, earlier.join(days, "date_attendance", "left_semi")) \
+        .select("student_id", F.col("date_attendance").alias("_met")).distinct()
+    time_before = F.datediff(clock.date(), "_met").cast("long") * DAY_MICROS
+    active = tables.groups.withColumnRenamed("id", "group_id").join(previous, "group_id") \
+        .where(F.col("start_date").between(F.lit(DEFAULT_SINCE), F.col("_met"))
+               & (F.unix_micros("expired_at") >= F.lit(clock.micros) - time_before)) \
+        .join(build_group_headcounts(tables.users, tables.memberships), "group_id", "left_semi")
+    return streaks.join(active.select("group_id", "name", "_met"), "group_id") \
+        .join(marked, ["student_id", "_met"]).select(*REPORT_COLUMNS)
+
+
 def closed_absence_cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Yesterday's report entries that left today's report, and whether the student came back.
+    """Report entries of each group's previous meeting that are gone today, and whether the student came back.
 
-    The care team closes these follow-ups: ``came_back`` is true when the student has a
-    presence in that group dated after the streak's last date and no later than the run day;
-    otherwise the entry left for another reason (the group stopped meeting or expired).
+    Only groups that meet on the run day are looked at, since no other can be in today's report. The
+    care team closes these follow-ups: ``came_back`` is true when the student has a presence in that
+    group dated after the streak's last date and no later than the run day. Otherwise the entry left
+    for another reason: the student has no mark today, or the group expired.
     """
     t, clock = SchoolTables.read(spark, root), RunClock.at(as_of)
-    today = absence_report_for(t, clock)
-    before = absence_report_for(t, clock.minus_days(1))
     marks = build_marks(t.attendance, lookback_sessions(t.sessions, clock))
-    return build_closed_absence_cases(before, today, marks)
+    return build_closed_absence_cases(build_previous_meeting_report(t, clock), absence_report_for(t, clock), marks)
 
 
 def build_group_absence_share(active: DataFrame, report: DataFrame, members: DataFrame) -> DataFrame:
@@ -444,15 +470,25 @@ WHERE NOT EXISTS (SELECT 1 FROM before b WHERE b.group_id = t.group_id AND b.stu
 
 CLOSED_ABSENCE_CASES_SQL = f"""
 WITH today AS ({ABSENCE_REPORT_SQL}),
-     before AS ({absence_report_sql("2024-03-14", "2024-03-14 10:00:00")}),
-     gone AS (SELECT * FROM before b WHERE NOT EXISTS (
-                SELECT 1 FROM today t WHERE t.group_id = b.group_id AND t.student_id = b.student_id))
-SELECT g.*, EXISTS (
-         SELECT 1 FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id
-         WHERE s.group_id = g.group_id AND a.student_id = g.student_id AND a.status = 1
-           AND s.date_attendance > g.date_attendance
-           AND s.date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15') AS came_back
-FROM gone g
+     mark AS (SELECT a.id, s.group_id, a.student_id, a.status, s.date_attendance AS day
+              FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id),
+     met AS (SELECT group_id, max(date_attendance) FILTER (date_attendance < DATE '2024-03-15') AS met FROM course_times_tbl
+             WHERE date_attendance BETWEEN DATE '2024-02-13' AND DATE '2024-03-15'
+             GROUP BY group_id HAVING max(date_attendance) = DATE '2024-03-15'),
+     seen AS (SELECT mark.*, met, max(CASE WHEN status = 1 THEN id END) OVER (PARTITION BY group_id, student_id) AS last_present
+              FROM mark JOIN met USING (group_id) WHERE day BETWEEN met - 31 AND met),
+     before AS (
+         SELECT group_id, name, max(day) AS date_attendance, student_id, count(*) AS continuous_missing_count
+         FROM seen JOIN community_groups g ON g.id = group_id
+         WHERE (last_present IS NULL OR seen.id > last_present)
+           AND start_date BETWEEN DATE '2024-01-01' AND met
+           AND expired_at >= TIMESTAMPTZ '2024-03-15 10:00:00+00' - to_days(CAST(DATE '2024-03-15' - met AS INTEGER))
+           AND group_id IN (SELECT m.group_id FROM community_group_users m JOIN users u ON u.id = m.user_id WHERE u.is_tester <> 1)
+           AND (student_id, met) IN (SELECT student_id, day FROM mark)
+         GROUP BY group_id, name, student_id HAVING count(*) >= 3)
+SELECT b.*, EXISTS (SELECT 1 FROM mark m WHERE m.group_id = b.group_id AND m.student_id = b.student_id AND m.status = 1
+                      AND m.day > b.date_attendance AND m.day <= DATE '2024-03-15') AS came_back
+FROM before b WHERE (group_id, student_id) NOT IN (SELECT group_id, student_id FROM today)
 """
 
 GROUP_ABSENCE_SHARE_SQL = f"""

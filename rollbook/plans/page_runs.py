@@ -31,7 +31,8 @@ ABSENCE_SCHEMA = "group_id string, name string, date_attendance string, student_
 HISTORY_SCHEMA = f"run_id long, {ABSENCE_SCHEMA}"
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, into a new folder, and read back from it."""
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -46,9 +47,9 @@ def publish_page_runs(pages: DataFrame, publication: Publication) -> DataFrame:
     ``fetched_at``, then ``run_id``; each call publishes all runs it is given, also known ones.
     """
     earlier_rows = publication.read(HISTORY, HISTORY_SCHEMA).count()
-    parsed = _written(parse_pages(spread_pages(pages)), "parsed-pages")
+    parsed = written(parse_pages(spread_pages(pages)), "parsed-pages")
     fetched = pages.groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
-    runs = _written(build_run_scrape_status(parsed).join(fetched, "run_id"), "page-runs")
+    runs = written(build_run_scrape_status(parsed).join(fetched, "run_id"), "page-runs")
 
     absences = build_absence_report_from_pages(parsed, runs)
     care = build_care_report_from_pages(parsed, runs)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from rollbook.functions.clock import RunClock
-from rollbook.plans import absence, backfill, care, care_gaps, rolls
+from rollbook.plans import absence, backfill, calls, care, care_gaps, rolls
 from rollbook.sinks.storage import fresh_folder
 from rollbook.sources.tables import SCHEMAS, SchoolTables
 from tests.conftest import duck, folder, rows
@@ -101,3 +101,17 @@ def test_followup_outcomes_equal_the_marks_after_each_call(spark):
             came = [m.date_attendance for m in after if m.status == 1]
             expected.append((day, case.group_id, case.student_id, case.continuous_missing_count, len(after), bool(came), min(came, default=None)))
     assert got == sorted(expected, key=repr) and expected
+
+
+def test_return_rates_follow_runs_across_blocks(spark):
+    # statuses in order of record id; None is an absence too
+    marks = {(1, 1): [0, 0, 1, None, 0, 0], (1, 2): [1, 0, 1], (1, 9): [0, 0], (2, 1): [0]}
+    sessions = [(g, g, 1) for g in (1, 2)]
+    attendance = [(10 * u + i, g, u, status) for (g, u), found in marks.items() for i, status in enumerate(found)]
+    tables = school(spark, groups=[(1, "vip1", MARCH), (2, None, MARCH)], users=[(1, 0), (2, 0), (9, 1)],
+                    sessions=sessions, attendance=attendance)
+    expected = rows(spark.createDataFrame(
+        [("vip1", 1, 3, 1, 2, 0, 1 / 3), ("vip1", 2, 2, 1, 1, 0, 0.5), ("vip1", 3, 1, 0, 0, 1, None), (None, 1, 1, 0, 0, 1, None)],
+        "type string, missed long, reached long, returned long, continued long, pending long, return_rate double"))
+    for span in (1, 2, 1 << 24):
+        assert rows(calls.build_return_rates(tables, RunClock.at("2024-03-06 10:00:00"), span)) == expected

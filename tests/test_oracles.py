@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollbook.plans import absence, care, care_gaps, history, quality, rolls
+from rollbook.plans import absence, calls, care, care_gaps, history, quality, rolls
 from tests.conftest import duck_rows, folder, rows
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
      quality.ATTENDANCE_DAILY_SUMMARY_SQL),
     ("student_absence_rates", quality.student_absence_rates, quality.STUDENT_ABSENCE_RATES_SQL),
     ("group_attendance_rates", quality.group_attendance_rates, quality.GROUP_ATTENDANCE_RATES_SQL),
+    ("absence_call_sheet", calls.absence_call_sheet, calls.ABSENCE_CALL_SHEET_SQL),
+    ("return_rates_by_missed_classes", calls.return_rates_by_missed_classes, calls.RETURN_RATES_SQL),
     ("incomplete_class_rolls", rolls.incomplete_class_rolls, rolls.INCOMPLETE_CLASS_ROLLS_SQL),
     ("attendance_by_session_number", rolls.attendance_by_session_number, rolls.ATTENDANCE_BY_SESSION_NUMBER_SQL),
     ("unreported_running_groups", care_gaps.unreported_running_groups, care_gaps.UNREPORTED_RUNNING_GROUPS_SQL),

@@ -201,6 +201,7 @@ def test_group_absence_share_counts_distinct_students(spark):
         (1, "A", day(0), 7, 3), (1, "A", day(0), 8, 3),        # two on a streak, one counted member
         (2, "B", day(0), 9, 3), (2, "B", day(0), 9, 3),        # a repeated row is one student
     ], "group_id long, name string, date_attendance date, student_id long, continuous_missing_count long")
+    members = spark.createDataFrame([(1, 7), (2, 9), (2, 10), (3, 8)], "group_id long, user_id long")
     got = {r.group_id: (r.students_on_streak, r.streak_share)
-           for r in build_group_absence_share(active, report).collect()}
-    assert got == {1: (2, 2.0), 2: (1, 0.25), 3: (0, 0.0)}
+           for r in build_group_absence_share(active, report, members).collect()}
+    assert got == {1: (1, 1.0), 2: (1, 0.25), 3: (0, 0.0)}

@@ -6,8 +6,8 @@ import pytest
 
 from rollbook.functions.clock import RunClock
 from rollbook.models import absence_risk
-from rollbook.plans import approx
-from rollbook.sources.tables import SchoolTables
+from rollbook.plans import approx, care
+from rollbook.sources.tables import SchoolTables, read_table
 from tests.conftest import duck, folder
 
 MARKS_SQL = """SELECT a.id, a.student_id, a.status, s.group_id, s.date_attendance
@@ -74,3 +74,11 @@ def test_risk_model_ranks_held_out_week_better_than_chance(spark):
     assert len({(r["group_id"], r["student_id"]) for r in rows}) == len(rows)
     # pairs already on a streak at the run day are not scored
     assert all(r["current_run"] < 3 for r in rows)
+
+
+def test_risk_scores_only_reportable_groups_and_real_students(spark):
+    root = folder("odd")
+    scored = {(r.group_id, r.student_id) for r in absence_risk.absence_risk_model(spark, root).collect()}
+    active = {r.group_id for r in care.active_groups(spark, root).collect()}
+    students = {r.id for r in read_table(spark, root, "users").where("is_tester <> 1").collect()}
+    assert scored and all(g in active and s in students for g, s in scored)
