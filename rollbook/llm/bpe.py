@@ -2,27 +2,32 @@
 
 The most frequent words of the corpus are encoded once and compiled into a transducer that all
 workers map into memory. Words outside it are merged exactly, pair by pair in rank order.
+
+Texts of common characters are split into words here. Libraries know different versions of Unicode, so
+other texts are normalised and split by the vocabulary's own rules, in the library they were written for.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import io
 import json
 import os
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
+from rollbook.llm.remembered import COMMON, LATIN, LONGEST
 from rollbook.llm.word_lexicon import Lexicon, build
 from rollbook.sinks.storage import fresh_folder
 
@@ -30,10 +35,9 @@ VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 _CACHED_WORDS = 500_000
 _TEXTS_AT_ONCE = 200
-_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Python splits at these control characters, the vocabulary's pattern does not.
-_INFORMATION_SEPARATOR = re.compile("[\x1c-\x1f]")
-_WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+#: How finely word counts are told apart when the most frequent words are chosen: steps per doubling.
+_COUNT_STEPS = 8
+_TOKEN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^\s0-9{LATIN}]+")
 
 
 def _byte_letters() -> list[str]:
@@ -58,36 +62,48 @@ class WordEnds:
         self._inner = [vocabulary[c] for c in letters]
         self._last = [vocabulary[c + content["model"]["end_of_word_suffix"]] for c in letters]
         self._marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self._normalizer = Tokenizer.from_file(path).normalizer
+        split = content["pre_tokenizer"]["pretokenizers"][0]
+        self._split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
 
     def parts(self, text: str) -> list[str]:
         """Special tokens (odd places) and the texts between them."""
         return self._marks.split(text)
 
-    @staticmethod
-    def words(text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
         """The words between white space, composed and in lower case."""
-        plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        if _INFORMATION_SEPARATOR.search(plain):
-            return [w for w in _WHITE_SPACE.split(plain.lower()) if w]
-        return plain.lower().split()
+        if COMMON.fullmatch(text):
+            return text.lower().split()
+        return [w for w in self._normalizer.normalize_str(text).split(" ") if w]
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word by exact merging: always the lowest rank, leftmost first."""
-        out = []
-        for token in _TOKEN.findall(word):
-            raw = token.encode("utf-8", "replace")
-            ids = [self._inner[b] for b in raw[:-1]] + [self._last[raw[-1]]]
-            none = (len(self.merges), -1)
-            ranks = [self.merges.get(pair, none) for pair in zip(ids, ids[1:])]
-            while ranks and (best := min(ranks)) != none:
-                at = ranks.index(best)
-                ids[at:at + 2] = [best[1]]
-                del ranks[at]
-                for i in (at - 1, at):
-                    if 0 <= i < len(ranks):
-                        ranks[i] = self.merges.get((ids[i], ids[i + 1]), none)
-            out += ids
-        return out
+        tokens = _TOKEN.findall(word) if COMMON.fullmatch(word) else [t for t, _ in self._split.pre_tokenize_str(word)]
+        return [i for token in tokens for i in self._merge_token(token.encode("utf-8", "replace"))]
+
+    def _merge_token(self, raw: bytes) -> list[int]:
+        """Merges one token in n log n steps: waiting pairs in a heap, neighbours linked by place."""
+        ids = [self._inner[b] for b in raw[:-1]] + [self._last[raw[-1]]]
+        merges, end = self.merges, len(ids)
+        waiting = [(found[0], at, found[1], pair) for at, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair))]
+        if not waiting:
+            return ids
+        heapq.heapify(waiting)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        while waiting:
+            _, at, merged, pair = heapq.heappop(waiting)
+            right = after[at]
+            if right == end or (ids[at], ids[right]) != pair:  # one of the two was merged meanwhile
+                continue
+            ids[at], ids[right] = merged, None
+            after[at] = following = after[right]
+            if following < end:
+                before[following] = at
+                if found := merges.get((merged, ids[following])):
+                    heapq.heappush(waiting, (found[0], at, found[1], (merged, ids[following])))
+            if (left := before[at]) >= 0 and (found := merges.get((ids[left], merged))):
+                heapq.heappush(waiting, (found[0], left, found[1], (ids[left], merged)))
+        return [i for i in ids if i is not None]
 
     def decode(self, ids: Iterator[int]) -> str:
         """The tokens' own strings with a space between them; this vocabulary has no decoder."""
@@ -99,18 +115,34 @@ def word_ends(tokenizer_dir: str) -> WordEnds:
     return WordEnds(os.path.join(tokenizer_dir, VOCABULARY))
 
 
-def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words over all rows of ``docs`` (column ``text``)."""
+def frequent_words(docs: DataFrame, tokenizer_dir: str, most: int = LEXICON_WORDS) -> list[str]:
+    """The most frequent words over all rows of ``docs`` (column ``text``), at most ``most`` of them.
+
+    The driver first gets a histogram of the words' counts, then only the words above the count that at
+    most ``most`` words reach. Words of over ``LONGEST`` letters are left out.
+    """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = word_ends(tokenizer_dir)
         for batch in batches:
             counts = Counter()
             for text in batch["text"]:
-                counts.update(WordEnds.words(text or ""))
-            yield pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object),
-                                "n": pd.Series(list(counts.values()), dtype="int64")})
-
-    counts = docs.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+                for part in vocabulary.parts(text or "")[::2]:
+                    counts.update(vocabulary.words(part))
+            kept = {w: n for w, n in counts.items() if len(w) <= LONGEST}
+            yield pd.DataFrame({"word": pd.Series(list(kept), dtype=object), "n": pd.Series(list(kept.values()), dtype="int64")})
+
+    counts = docs.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")) \
+        .select("word", F.floor(F.log2("n") * _COUNT_STEPS).alias("step")).persist(StorageLevel.DISK_ONLY)
+    try:
+        lowest, taken = None, 0
+        for step, words in sorted(counts.groupBy("step").count().collect(), reverse=True):
+            taken += words
+            if taken > most:
+                break
+            lowest = step
+        return [] if lowest is None else [r["word"] for r in counts.where(F.col("step") >= lowest).collect()]
+    finally:
+        counts.unpersist()
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: WordEnds) -> str:
@@ -144,6 +176,12 @@ class _Encoded(dict):
             known = self.vocabulary.merge(word) if ids is None else ids.tolist()
             self[word] = np.array(known, "<u4").tobytes(), self.vocabulary.decode(known)
 
+    def forget_long(self, words: set[str]) -> None:
+        """Long words hardly return, and a few of them would fill the memory."""
+        for word in words:
+            if len(word) > LONGEST:
+                del self[word]
+
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      tokenizer_dir: str | None = None, digests: bool = False) -> DataFrame:
@@ -151,11 +189,12 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     With ``digests``, ``ids`` and ``decoded`` are SHA-256 checksums instead. Null texts count as
     empty and have no ids. Repeated rows are encoded alike, an empty table gives no rows, and
-    other columns are ignored, whatever their names.
+    other columns are ignored, whatever their names. A text without spaces is one word of any length,
+    which takes n log n steps.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    name = share_lexicon(docs.sparkSession, frequent_words(source.select("text")), word_ends(folder))
+    name = share_lexicon(docs.sparkSession, frequent_words(source.select("text"), folder), word_ends(folder))
 
     def written(parts: list, known: _Encoded) -> tuple:
         ids, names = [], []
@@ -180,8 +219,10 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 texts = [[part if place % 2 else vocabulary.words(part)
                           for place, part in enumerate(vocabulary.parts(text or ""))]
                          for text in batch["text"].iloc[first:first + _TEXTS_AT_ONCE]]
-                known.learn({w for parts in texts for words in parts[::2] for w in words})
+                met = {w for parts in texts for words in parts[::2] for w in words}
+                known.learn(met)
                 rows += [written(parts, known) for parts in texts]
+                known.forget_long(met)
             out = pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
             out.insert(0, "doc_id", batch["id"].to_numpy())
             yield out
