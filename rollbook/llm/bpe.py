@@ -57,7 +57,8 @@ class WordEnds:
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in content["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [vocabulary[a + b] for a, b in pairs]
         letters = _byte_letters()
         self._inner = [vocabulary[c] for c in letters]
         self._last = [vocabulary[c + content["model"]["end_of_word_suffix"]] for c in letters]
@@ -79,30 +80,45 @@ class WordEnds:
     def merge(self, word: str) -> list[int]:
         """The ids of one word by exact merging: always the lowest rank, leftmost first."""
         tokens = _TOKEN.findall(word) if COMMON.fullmatch(word) else [t for t, _ in self._split.pre_tokenize_str(word)]
-        return [i for token in tokens for i in self._merge_token(token.encode("utf-8", "replace"))]
-
-    def _merge_token(self, raw: bytes) -> list[int]:
-        """Merges one token in n log n steps: waiting pairs in a heap, neighbours linked by place."""
-        ids = [self._inner[b] for b in raw[:-1]] + [self._last[raw[-1]]]
-        merges, end = self.merges, len(ids)
-        waiting = [(found[0], at, found[1], pair) for at, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair))]
-        if not waiting:
-            return ids
+        out = []
+        for token in tokens:
+            raw = token.encode("utf-8", "replace")
+            ids = [self._inner[b] for b in raw]
+            ids[-1] = self._last[raw[-1]]
+            out += self._merge_short(ids) if len(ids) <= LONGEST else self._merge_long(ids)
+        return out
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """Looks through all pairs before each step, which is fastest for ordinary words."""
+        rank_of, none = self.ranks.get, len(self.merged)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            ids[at] = new = self.merged[best]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], new), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((new, ids[at + 1]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """Takes n log n steps: waiting pairs in a heap, neighbours linked by place."""
+        end, after, before = len(ids), list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        waiting = [(self.ranks[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(waiting)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         while waiting:
-            _, at, merged, pair = heapq.heappop(waiting)
+            rank, at, pair = heapq.heappop(waiting)
             right = after[at]
             if right == end or (ids[at], ids[right]) != pair:  # one of the two was merged meanwhile
                 continue
-            ids[at], ids[right] = merged, None
+            ids[at], ids[right] = self.merged[rank], None
             after[at] = following = after[right]
             if following < end:
                 before[following] = at
-                if found := merges.get((merged, ids[following])):
-                    heapq.heappush(waiting, (found[0], at, found[1], (merged, ids[following])))
-            if (left := before[at]) >= 0 and (found := merges.get((ids[left], merged))):
-                heapq.heappush(waiting, (found[0], left, found[1], (ids[left], merged)))
+            for left, other in ((before[at], at), (at, following)):
+                if left >= 0 and other < end and (pair := (ids[left], ids[other])) in self.ranks:
+                    heapq.heappush(waiting, (self.ranks[pair], left, pair))
         return [i for i in ids if i is not None]
 
     def decode(self, ids: Iterator[int]) -> str:

@@ -37,6 +37,8 @@ def test_long_words_take_little_time(library, vocabulary):
     pick = random.Random(7)
     word = "".join(pick.choice("etaoinshr") for _ in range(20_000))
     assert vocabulary.merge(word) == library.encode(word, add_special_tokens=False).ids
+    for length in range(60, 70):  # both ways of merging
+        assert vocabulary.merge(word[:length]) == library.encode(word[:length], add_special_tokens=False).ids
     assert vocabulary.merge("a" * 4_001) == library.encode("a" * 4_001, add_special_tokens=False).ids
     start = time.monotonic()
     vocabulary.merge(word * 50)
