@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -66,6 +66,7 @@ class WordEnds:
         self._normalizer = Tokenizer.from_file(path).normalizer
         split = content["pre_tokenizer"]["pretokenizers"][0]
         self._split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
+        self._remembered: dict[str, tuple[int, ...]] = {}
 
     def parts(self, text: str) -> list[str]:
         """Special tokens (odd places) and the texts between them."""
@@ -82,12 +83,21 @@ class WordEnds:
         tokens = _TOKEN.findall(word) if COMMON.fullmatch(word) else [t for t, _ in self._split.pre_tokenize_str(word)]
         out = []
         for token in tokens:
-            raw = token.encode("utf-8", "replace")
-            ids = [self._inner[b] for b in raw]
-            ids[-1] = self._last[raw[-1]]
-            out += self._merge_short(ids) if len(ids) <= LONGEST else self._merge_long(ids)
+            out += self._remembered.get(token) or self._merge_token(token)
         return out
 
+    def _merge_token(self, token: str) -> Sequence[int]:
+        """Merges one letter run, digit or run of signs, and remembers all but long ones."""
+        raw = token.encode("utf-8", "replace")
+        ids = [self._inner[b] for b in raw]
+        ids[-1] = self._last[raw[-1]]
+        if len(ids) > LONGEST:
+            return self._merge_long(ids)
+        if len(self._remembered) >= _CACHED_WORDS:
+            self._remembered.clear()
+        self._remembered[token] = merged = tuple(self._merge_short(ids))
+        return merged
+
     def _merge_short(self, ids: list[int]) -> list[int]:
         """Looks through all pairs before each step, which is fastest for ordinary words."""
         rank_of, none = self.ranks.get, len(self.merged)
@@ -178,7 +188,7 @@ def share_lexicon(spark: SparkSession, words: list[str], vocabulary: WordEnds) -
 
 
 class _Encoded(dict):
-    """Ids (little-endian) and token strings of the words met so far by this task."""
+    """Ids (little-endian) and token strings of the words met so far by this worker process."""
 
     def __init__(self, vocabulary: WordEnds, lexicon: Lexicon):
         super().__init__()
@@ -199,6 +209,12 @@ class _Encoded(dict):
                 del self[word]
 
 
+@lru_cache(maxsize=1)
+def _encoded_words(tokenizer_dir: str, lexicon_path: str) -> _Encoded:
+    """Kept between the tasks of a worker process, as most new words of one task return in the next."""
+    return _Encoded(word_ends(tokenizer_dir), Lexicon(np.load(lexicon_path, mmap_mode="r")))
+
+
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      tokenizer_dir: str | None = None, digests: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and ``decoded`` per row.
@@ -227,8 +243,8 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return len(raw) // 4, raw, decoded
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = word_ends(folder)
-        known = _Encoded(vocabulary, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
+        known = _encoded_words(folder, SparkFiles.get(name))
+        vocabulary = known.vocabulary
         for batch in batches:
             rows = []
             for first in range(0, len(batch), _TEXTS_AT_ONCE):
