@@ -121,6 +121,34 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 30 and found >= 27
 
 
+@pytest.mark.parametrize("block_rows", [150, 5000])
+def test_neighbours_in_clusters_and_copies(spark, block_rows):
+    """Clusters and equal vectors spread over all blocks, with ties that only the ids decide."""
+    random = np.random.default_rng(3)
+    centres = random.standard_normal((12, 16))
+    vectors = centres[np.arange(900) % 12] + 0.2 * random.standard_normal((900, 16))
+    vectors[::9] = vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [0.0] * 16), (901, None), (902, [1.0, 2.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(frame, F.col("vec_id") % 45 == 0, block_rows=block_rows).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for query in range(0, 900, 45):
+        cosines = np.round(unit @ unit[query], 12)
+        best = [i for i in np.lexsort((np.arange(900), -cosines)).tolist() if i != query][:5]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
+    assert len(found) == 20 * 5
+
+
+def test_a_block_without_near_vectors_verifies_few():
+    """A query that has near neighbours elsewhere looks at hardly any vector of a far block."""
+    vectors = np.random.default_rng(5).standard_normal((2000, 64))
+    index, seen = neighbours.CollisionIndex(np.arange(2000), vectors), []
+    verify = index._verify
+    index._verify = lambda query, rows: seen.append(len(rows)) or verify(query, rows)
+    (ids, _), = index.nearest(np.array([-1]), np.ones((1, 64)), 5, 0.5)
+    assert len(ids) <= sum(seen) < 20
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for row in bpe.encode_documents(docs).join(docs, "doc_id").collect():
