@@ -48,10 +48,12 @@ def build_group_headcounts(users: DataFrame, memberships: DataFrame) -> DataFram
 
 
 def build_active_groups(groups: DataFrame, users: DataFrame, memberships: DataFrame,
-                        clock: RunClock, since: dt.date = DEFAULT_SINCE) -> DataFrame:
+                        clock: RunClock, since: dt.date = DEFAULT_SINCE,
+                        headcounts: DataFrame | None = None) -> DataFrame:
+    """``headcounts`` are those of :func:`build_group_headcounts`, if they are stored already."""
     live = groups.where(started_between(F.col("start_date"), since, clock)
                         & not_expired(F.col("expired_at"), clock))
-    heads = build_group_headcounts(users, memberships)
+    heads = build_group_headcounts(users, memberships) if headcounts is None else headcounts
     joined = live.join(heads, live["id"] == heads["group_id"], "inner")
     return joined.select(
         live["id"].alias("group_id"), "name", "type", "vip_level", "vip_session",
@@ -64,6 +66,23 @@ def build_session_counts(sessions: DataFrame, clock: RunClock) -> DataFrame:
     return rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("session_count"))
 
 
+def build_session_days(sessions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Number of ``sessions`` per group and day through ``last``, all days before ``first`` as one.
+
+    It holds all that the reports of run days from ``first`` through ``last`` need of the sessions,
+    in far fewer rows.
+    """
+    day = F.greatest("date_attendance", F.lit(first - dt.timedelta(days=1))).alias("date_attendance")
+    return sessions.where(F.col("group_id").isNotNull() & (F.col("date_attendance") <= F.lit(last))) \
+        .groupBy("group_id", day).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def session_counts_of_days(session_days: DataFrame, clock: RunClock) -> DataFrame:
+    """The counts of :func:`build_session_counts`, added up from :func:`build_session_days`."""
+    rows = session_days.where((F.col("group_id") > 0) & dated_through(F.col("date_attendance"), clock))
+    return rows.groupBy("group_id").agg(F.sum("sessions").alias("session_count"))
+
+
 def build_care_report(active: DataFrame, counts: DataFrame) -> DataFrame:
     report = active.join(counts, "group_id", "inner")
     report = report.withColumns({

@@ -17,8 +17,9 @@ the first incomplete day and never appends a day twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import RunClock, day_range, parse_date
 from rollbook.plans.absence import (LOOKBACK_DAYS, REPORT_COLUMNS, build_absence_report,
                                    build_absence_streaks, build_marks)
-from rollbook.plans.care import CARE_REPORT_COLUMNS, build_active_groups, build_care_report, \
-    build_session_counts
+from rollbook.plans.care import (CARE_REPORT_COLUMNS, build_active_groups, build_care_report,
+                                 build_group_headcounts, build_session_counts, build_session_days,
+                                 session_counts_of_days)
 from rollbook.plans.sources import write_marks
 from rollbook.sinks.storage import fresh_folder, list_children, remove_folder
 from rollbook.sinks.tables import (append_history, append_rows, read_history, read_snapshot,
@@ -41,21 +43,35 @@ HISTORY = "history"
 COMPLETED = "completed_days"
 HISTORY_COLUMNS = ("run_date",) + REPORT_COLUMNS
 
+#: Days of a replay whose reports are built at the same time.
+DAYS_AHEAD = 4
+
 
 class RunCheckFailed(RuntimeError):
     """A daily run stopped before writing anything."""
 
 
-def build_reports(tables: SchoolTables, clock: RunClock) -> tuple[DataFrame, DataFrame, DataFrame]:
+@dataclass
+class RangeInputs:
+    """What the runs of a range of days have in common, stored once for all of them."""
+
+    headcounts: DataFrame
+    session_days: DataFrame
+
+
+def build_reports(tables: SchoolTables, clock: RunClock,
+                  common: RangeInputs | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(active groups, care report, absence report) for one run, sharing one active-group plan."""
-    active = build_active_groups(tables.groups, tables.users, tables.memberships, clock)
-    care = build_care_report(active, build_session_counts(tables.sessions, clock))
+    active = build_active_groups(tables.groups, tables.users, tables.memberships, clock,
+                                 headcounts=common and common.headcounts)
+    counts = session_counts_of_days(common.session_days, clock) if common else build_session_counts(tables.sessions, clock)
+    care = build_care_report(active, counts)
     absence = build_absence_report(active, build_absence_streaks(
-        tables.attendance, tables.sessions, clock, marks=tables.marks))
+        tables.attendance, common.session_days if common else tables.sessions, clock, marks=tables.marks))
     return active, care, absence
 
 
-def checked_reports(tables: SchoolTables, clock: RunClock):
+def checked_reports(tables: SchoolTables, clock: RunClock, common: RangeInputs | None = None):
     """Build, materialize and check both reports; nothing is written here.
 
     The reports are persisted so that the checks and the writes see the same rows and the
@@ -63,7 +79,7 @@ def checked_reports(tables: SchoolTables, clock: RunClock):
     Once the active groups are cached, the two reports are independent, so their jobs are
     submitted from two threads and share the cluster instead of running one after the other.
     """
-    active, care, absence = build_reports(tables, clock)
+    active, care, absence = build_reports(tables, clock, common)
     active = active.persist(StorageLevel.MEMORY_AND_DISK)
     care = care.persist(StorageLevel.MEMORY_AND_DISK)
     absence = absence.persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,19 +97,25 @@ def checked_reports(tables: SchoolTables, clock: RunClock):
     return active, care, absence, care_rows, absence_rows
 
 
-def publish(spark: SparkSession, tables: SchoolTables, clock: RunClock, out_root: str,
-            history_mode: str = "append") -> DataFrame:
-    active, care, absence, _, _ = checked_reports(tables, clock)
+def write_reports(reports, clock: RunClock, out_root: str, history_mode: str = "append") -> None:
+    """Publish the result of :func:`checked_reports`; the three outputs are written side by side."""
+    active, care, absence, _, _ = reports
+    add = replace_history_day if history_mode == "replace" else append_history
     try:
-        write_snapshot(care, f"{out_root}/{CARE_SNAPSHOT}")
-        write_snapshot(absence, f"{out_root}/{ABSENCE_SNAPSHOT}")
-        if history_mode == "replace":
-            replace_history_day(absence, f"{out_root}/{HISTORY}", clock.day)
-        else:
-            append_history(absence, f"{out_root}/{HISTORY}", clock.day)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            writes = [pool.submit(write_snapshot, care, f"{out_root}/{CARE_SNAPSHOT}"),
+                      pool.submit(write_snapshot, absence, f"{out_root}/{ABSENCE_SNAPSHOT}"),
+                      pool.submit(add, absence, f"{out_root}/{HISTORY}", clock.day)]
+        for write in writes:
+            write.result()
     finally:
         for df in (care, absence, active):
             df.unpersist()
+
+
+def publish(spark: SparkSession, tables: SchoolTables, clock: RunClock, out_root: str,
+            history_mode: str = "append") -> DataFrame:
+    write_reports(checked_reports(tables, clock), clock, out_root, history_mode)
     appended = read_snapshot(spark, f"{out_root}/{ABSENCE_SNAPSHOT}")
     return with_run_date(appended.select(*REPORT_COLUMNS), clock.day)
 
@@ -171,27 +193,46 @@ def replay_daily_runs(spark: SparkSession, root: str, out_root: str, first_day="
     # Only records of sessions inside the range's lookback can reach any day's report. That
     # slice is joined to its sessions once and written as a date-partitioned marks table in
     # the shared work folder; each day then reads only its own lookback's partitions, and a
-    # lost executor costs no recomputation.
+    # lost executor costs no recomputation. Headcounts and session counts are stored as well.
     window = tables.sessions.where(F.col("date_attendance").between(
         F.lit(todo[0] - dt.timedelta(days=LOOKBACK_DAYS)), F.lit(todo[-1])))
-    marks_path = fresh_folder(spark, "replay-marks")
-    write_marks(build_marks(tables.attendance, window), marks_path)
+    stored = {name: fresh_folder(spark, f"replay-{name}") for name in ("marks", "headcounts", "session-days")}
     try:
-        tables = replace(tables, marks=read_marks_store(spark, marks_path))
-        return _replay(spark, tables, out_root, todo, time_of_day, max_days)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            marks = pool.submit(write_marks, build_marks(tables.attendance, window), stored["marks"])
+            headcounts = pool.submit(_stored, build_group_headcounts(tables.users, tables.memberships), stored["headcounts"])
+            session_days = pool.submit(_stored, build_session_days(tables.sessions, todo[0], todo[-1]), stored["session-days"])
+        marks.result()
+        common = RangeInputs(headcounts.result(), session_days.result())
+        tables = replace(tables, marks=read_marks_store(spark, stored["marks"]))
+        return _replay(spark, tables, common, out_root, todo[:max_days], time_of_day)
     finally:
-        remove_folder(spark, marks_path)
-
-
-def _replay(spark, tables, out_root, todo, time_of_day, max_days) -> int:
-    ran = 0
-    for day in todo:
-        if max_days is not None and ran >= max_days:
-            break
-        publish(spark, tables, RunClock.on_day(day, time_of_day), out_root, history_mode="replace")
-        _mark_completed(spark, out_root, day)
-        ran += 1
-    return ran
+        for folder in stored.values():
+            remove_folder(spark, folder)
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _replay(spark, tables, common, out_root, days, time_of_day) -> int:
+    """Publish the days in order, while the reports of the next ones are built and checked."""
+    clocks = [RunClock.on_day(day, time_of_day) for day in days]
+    built = deque()
+    with ThreadPoolExecutor(max_workers=DAYS_AHEAD) as pool:
+        try:
+            for at, clock in enumerate(clocks):
+                for later in clocks[at + len(built):at + DAYS_AHEAD]:
+                    built.append(pool.submit(checked_reports, tables, later, common))
+                write_reports(built.popleft().result(), clock, out_root, history_mode="replace")
+                _mark_completed(spark, out_root, clock.day)
+        finally:
+            for unused in built:    # a day failed: later ones are not published
+                if not unused.cancel() and unused.exception() is None:
+                    for df in unused.result()[:3]:
+                        df.unpersist()
+    return len(days)
 
 
 def daily_run_replay(spark: SparkSession, root: str, first_day="2024-02-15", last_day="2024-03-15",

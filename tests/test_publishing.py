@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.functions.clock import RunClock
 from rollbook.plans import absence, backfill, care, daily
 from rollbook.sinks.storage import fresh_folder
 from rollbook.sinks.tables import append_history, read_history, replace_history_day, write_snapshot
@@ -95,3 +97,18 @@ def test_report_set_counts(spark):
     got = {r.report: r.row_count for r in daily.report_set_publish(spark, root).collect()}
     assert got == {"care": care.care_report(spark, root).count(),
                    "absence": absence.absence_report(spark, root).count()}
+
+
+def test_days_of_a_replay_do_not_count_members_and_sessions_again(spark):
+    tables, first, last = SchoolTables.read(spark, folder("odd")), dt.date(2024, 3, 12), D
+    common = daily.RangeInputs(care.build_group_headcounts(tables.users, tables.memberships).localCheckpoint(),
+                               care.build_session_days(tables.sessions, first, last).localCheckpoint())
+    marks = absence.build_marks(tables.attendance, tables.sessions).localCheckpoint()
+    for day in (first, last):
+        clock = RunClock.on_day(day)
+        plain = daily.build_reports(tables, clock)
+        shared = daily.build_reports(replace(tables, marks=marks), clock, common)
+        assert [rows(df) for df in shared] == [rows(df) for df in plain]
+        for report in shared:
+            read = [f.rsplit("/", 1)[-1] for f in report.inputFiles()]
+            assert read == ["community_groups.parquet"]
