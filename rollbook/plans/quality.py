@@ -48,12 +48,19 @@ def build_invalid_session_groups(sessions: DataFrame, groups: DataFrame) -> Data
 
 
 def build_duplicate_attendance_records(attendance: DataFrame) -> DataFrame:
-    per = attendance.groupBy("course_time_id", "student_id").agg(
-        F.count(_one()).alias("records"), F.countDistinct("id").alias("distinct_ids"),
-        # NULL counts as one value of its own
-        (F.countDistinct("status") + F.max(F.when(F.col("status").isNull(), 1).otherwise(0)))
-        .cast("long").alias("statuses"))
-    return per.where(F.col("records") >= 2)
+    """Sessions and students with two or more records. Records move once, to the task of their session
+    and student, and only repeated ones are looked at further."""
+    keys = ["course_time_id", "student_id"]
+    pair = Window.partitionBy(*keys)
+    repeated = attendance.select(*keys, "id", "status") \
+        .withColumn("records", F.count(_one()).over(pair)).where(F.col("records") >= 2)
+    ranked = repeated.withColumns({"_id": F.dense_rank().over(pair.orderBy("id")),
+                                   "_status": F.dense_rank().over(pair.orderBy("status"))})
+    # NULL counts as one status of its own, but not as an id
+    return ranked.groupBy(*keys).agg(
+        F.max("records").alias("records"),
+        (F.max("_id") - F.max(F.col("id").isNull().cast("int"))).cast("long").alias("distinct_ids"),
+        F.max("_status").cast("long").alias("statuses"))
 
 
 def _out_of_place(marks: DataFrame, span: int) -> DataFrame:

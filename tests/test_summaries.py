@@ -6,9 +6,9 @@ import pytest
 
 from rollbook.functions.clock import RunClock
 from rollbook.models import absence_risk
-from rollbook.plans import approx, care
+from rollbook.plans import approx, care, quality
 from rollbook.sources.tables import SchoolTables, read_table
-from tests.conftest import duck, folder
+from tests.conftest import duck, folder, rows
 
 MARKS_SQL = """SELECT a.id, a.student_id, a.status, s.group_id, s.date_attendance
 FROM course_time_students_tbl a JOIN course_times_tbl s ON s.id = a.course_time_id"""
@@ -87,3 +87,14 @@ def test_risk_scores_only_reportable_groups_and_real_students(spark):
 def test_risk_examples_are_built_once(spark):
     read = absence_risk.absence_risk_model(spark, folder("sf0.01")).inputFiles()
     assert read and all("/risk-examples-" in f for f in read)
+
+
+def test_repeated_records_are_found_with_one_shuffle(spark):
+    schema = "id long, course_time_id long, student_id long, status int, absence_count int"
+    # made up for the test
+    records = spark.createDataFrame([(1, 1, 7, None, 0), (1, 1, 7, None, 0), (2, 1, 7, 1, 0), (3, 1, 8, 1, 0),
+                                     (4, 2, 7, 0, 0), (5, 2, 7, 0, 0)], schema)
+    found = quality.build_duplicate_attendance_records(records)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+    assert rows(found) == [(1, 7, 3, 2, 2), (2, 7, 2, 2, 1)]
