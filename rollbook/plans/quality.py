@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import RunClock, in_lookback
 from rollbook.operators.running import running_sum
+from rollbook.operators.spread import spread
 from rollbook.operators.streaks import SPAN
 from rollbook.plans.absence import LOOKBACK_DAYS, all_marks, build_marks, is_absence, is_presence
 from rollbook.plans.care import build_active_groups
@@ -133,12 +134,22 @@ def build_membership_quality(users: DataFrame, memberships: DataFrame) -> DataFr
         "unknown_flag", "counted")])
 
 
-def build_attendance_daily_summary(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("group_id", "date_attendance").agg(
-        F.count(_one()).alias("records"),
-        F.count(F.when(is_presence(), _one())).alias("present"),
-        F.count(F.when(is_absence(), _one())).alias("absent"),
-        F.countDistinct("student_id").alias("students"))
+def build_student_days(marks: DataFrame, expected: int = 0) -> DataFrame:
+    """Records and presences per group, day and student of about ``expected`` marks."""
+    keys = ["group_id", "date_attendance", "student_id"]
+    return spread(marks, expected, *keys).groupBy(*keys).agg(
+        F.count(_one()).alias("records"), F.count_if(is_presence()).alias("present"))
+
+
+def build_summary_of_days(student_days: DataFrame) -> DataFrame:
+    """Per group and day, the sums of :func:`build_student_days` and the number of students."""
+    return student_days.groupBy("group_id", "date_attendance").agg(
+        F.sum("records").alias("records"), F.sum("present").alias("present"),
+        F.sum(F.col("records") - F.col("present")).alias("absent"), F.count("student_id").alias("students"))
+
+
+def build_attendance_daily_summary(marks: DataFrame, expected: int = 0) -> DataFrame:
+    return build_summary_of_days(build_student_days(marks, expected))
 
 
 def build_student_absence_rates(attendance: DataFrame, sessions: DataFrame,
@@ -205,7 +216,13 @@ def membership_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def attendance_daily_summary(spark: SparkSession, root: str, marks_path: str | None = None) -> DataFrame:
     """Present and absent counts per group and session day."""
-    return build_attendance_daily_summary(all_marks(spark, root, marks_path))
+    if marks_path:
+        marks = all_marks(spark, root, marks_path)
+        return build_attendance_daily_summary(marks, marks.count())
+    attendance = read_table(spark, root, "course_time_students_tbl")
+    records = attendance.count()
+    marks = build_marks(spread(attendance, records, "course_time_id"), read_table(spark, root, "course_times_tbl"))
+    return build_attendance_daily_summary(marks, records)
 
 
 def student_absence_rates(spark: SparkSession, root: str, as_of=None) -> DataFrame:

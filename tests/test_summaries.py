@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.functions.clock import RunClock
 from rollbook.models import absence_risk
+from rollbook.operators import spread
 from rollbook.plans import approx, care, quality
 from rollbook.sources.tables import SchoolTables, read_table
 from tests.conftest import duck, folder, rows
@@ -98,3 +99,12 @@ def test_repeated_records_are_found_with_one_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
     assert rows(found) == [(1, 7, 3, 2, 2), (2, 7, 2, 2, 1)]
+
+
+def test_daily_summary_of_many_records_takes_more_tasks(spark, monkeypatch):
+    root = folder("sf0.001")
+    usual = rows(quality.attendance_daily_summary(spark, root))
+    monkeypatch.setattr(spread, "ROWS_IN_TASK", 100)
+    many = quality.attendance_daily_summary(spark, root)
+    assert many._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert rows(many) == usual
