@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import parse_date
-from rollbook.plans.absence import build_marks, is_presence
+from rollbook.operators.spread import spread
+from rollbook.plans.absence import build_marks
+from rollbook.plans.quality import build_student_days, build_summary_of_days
 from rollbook.sources.tables import SCHEMAS
 from rollbook.streaming.batches import SummaryStore, file_stream, run_available
 
@@ -23,9 +25,10 @@ class AttendanceSummaryStream:
         self.store = SummaryStore(spark, f"{self.state_root}/counts", "group_id long, student_id long, records long, present long")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = build_marks(batch, self.sessions).groupBy("group_id", "date_attendance", "student_id").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(is_presence()).alias("present"))
-        self.store.add(counts, batch_id, spread_by="student_id")
+        records = batch.count()
+        marks = build_marks(spread(batch, records, "course_time_id"), self.sessions)
+        counts = build_student_days(marks, records)
+        self.store.add(counts, batch_id, spread_by="student_id", expected=records)
 
     def run(self, source_dir: str, files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, source_dir, SCHEMAS["course_time_students_tbl"], files_per_trigger)
@@ -34,8 +37,7 @@ class AttendanceSummaryStream:
     def current(self, first_day=None, last_day=None) -> DataFrame:
         """The summary of all days, or of those from ``first_day`` through ``last_day``."""
         counts = self.store.read(first_day and parse_date(first_day), last_day and parse_date(last_day))
-        students = counts.groupBy("group_id", "date_attendance", "student_id").agg(
+        keys = ["group_id", "date_attendance", "student_id"]
+        students = spread(counts, counts.count(), *keys).groupBy(*keys).agg(
             F.sum("records").alias("records"), F.sum("present").alias("present"))
-        return students.groupBy("group_id", "date_attendance").agg(
-            F.sum("records").alias("records"), F.sum("present").alias("present"),
-            F.sum(F.col("records") - F.col("present")).alias("absent"), F.count(F.lit(1)).alias("students"))
+        return build_summary_of_days(students)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollbook.operators.spread import tasks_for
 from rollbook.sinks.storage import list_children
 
 
@@ -45,11 +46,14 @@ class SummaryStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.schema = f"{schema}, date_attendance date, month string, batch long"
 
-    def add(self, summaries: DataFrame, batch_id: int, spread_by: str) -> None:
+    def add(self, summaries: DataFrame, batch_id: int, spread_by: str, expected: int = 0) -> None:
         """Store a batch's summaries, replacing what an interrupted attempt may have left. A day's
-        rows are written by as many tasks as ranges of ``spread_by`` make them."""
+        rows are written by as many tasks as ranges of ``spread_by`` make them, and more tasks than
+        usual write them if very many are ``expected``."""
+        tasks = tasks_for(self.spark, expected)
+        ranges = ([tasks] if tasks else []) + ["date_attendance", spread_by]
         summaries.withColumns({"month": F.date_format("date_attendance", "yyyy-MM"), "batch": F.lit(batch_id).cast("long")}) \
-            .repartitionByRange("date_attendance", spread_by).write.mode("overwrite") \
+            .repartitionByRange(*ranges).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(self.root)
 
     def read(self, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:

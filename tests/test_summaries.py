@@ -8,7 +8,9 @@ from rollbook.functions.clock import RunClock
 from rollbook.models import absence_risk
 from rollbook.operators import spread
 from rollbook.plans import approx, care, quality
+from rollbook.sinks.storage import fresh_folder
 from rollbook.sources.tables import SchoolTables, read_table
+from rollbook.streaming.attendance_summary import AttendanceSummaryStream
 from tests.conftest import duck, folder, rows
 
 MARKS_SQL = """SELECT a.id, a.student_id, a.status, s.group_id, s.date_attendance
@@ -108,3 +110,13 @@ def test_daily_summary_of_many_records_takes_more_tasks(spark, monkeypatch):
     many = quality.attendance_daily_summary(spark, root)
     assert many._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
     assert rows(many) == usual
+
+
+def test_summary_stream_of_many_records_takes_more_tasks(spark, monkeypatch):
+    root = folder("sf0.001")
+    monkeypatch.setattr(spread, "ROWS_IN_TASK", 100)
+    job = AttendanceSummaryStream(spark, read_table(spark, root, "course_times_tbl"), fresh_folder(spark, "test-state"))
+    job.process(read_table(spark, root, "course_time_students_tbl"), 0)
+    found = job.current()
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == rows(quality.attendance_daily_summary(spark, root))
