@@ -148,9 +148,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         .where(jaccard("set_a", "set_b") >= similarity).select("a", "b").checkpoint()
 
 
-def _mixed_buckets(shared: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """``bucket``, ``id`` and ``class`` of the buckets whose members are in several classes."""
-    known = shared.join(connected_components(links).toDF("id", "class"), "id", "left") \
+    known = shared.join(classes.toDF("id", "class"), "id", "left") \
         .select("bucket", "id", F.coalesce("class", "id").alias("class")).checkpoint()
     several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
         .where("low < high").select(_dealt_anew("bucket"))
@@ -244,14 +244,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = signed.select("id", "content", "shingles").join(shared.select("id").distinct(), "id", "left_semi") \
         .join(first, ["content", "id"], "left_semi").dropDuplicates(["id", "content"]).select("id", "shingles").checkpoint()
 
-    links = _verified(shared.where("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
-                      sets, similarity)
-    links = links.unionByName(_verified(_largest_class_pairs(_mixed_buckets(shared, links)), sets, similarity))
-    links = links.unionByName(_verified(_rare_shingle_pairs(_mixed_buckets(shared, links), sets, similarity),
-                                        sets, similarity))
+    to_head = shared.where("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    classes = connected_components(_verified(to_head, sets, similarity))
+    to_largest = _largest_class_pairs(_mixed_buckets(shared, classes))
+    classes = connected_components(_verified(to_largest, sets, similarity), classes)
+    by_shingle = _rare_shingle_pairs(_mixed_buckets(shared, classes), sets, similarity)
+    classes = connected_components(_verified(by_shingle, sets, similarity), classes)
 
-    final = connected_components(links)
-    of_text = first.join(final.toDF("id", "label"), "id", "left") \
+    of_text = first.join(classes.toDF("id", "label"), "id", "left") \
         .select(_dealt_anew("content"), F.coalesce("label", "id").alias("class_id"))
     labelled = signed.select("id", "content").join(of_text, "content").select(F.col("id").alias(id_col), "class_id")
     unnamed = docs.where(F.col(f"`{id_col}`").isNull()) \

@@ -29,8 +29,10 @@ LENGTHS = (4, 5, 6)
 BUCKET_BITS = 20
 FEATURES = 1024
 SMOOTHING = 1.0
-#: Tasks that count n-grams of the sample; each sends two counts per bucket to the driver.
+#: Tasks that count n-grams of the sample, each in all buckets.
 COUNTING_TASKS = 12
+#: Parts of the buckets whose counts are summed up, and whose best features are chosen, apart from each other.
+BUCKET_RANGES = 16
 #: Features that a step of the fit looks at together.
 FEATURES_AT_ONCE = 1 << 17
 #: Texts whose similarity keys are computed together.
@@ -84,10 +86,13 @@ def text_weights(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return 1 / alike
 
 
-def log_count_ratio(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """How much likelier each bucket is in toxic texts, from the texts of each class that have it."""
-    toxic, clean = toxic + SMOOTHING, clean + SMOOTHING
-    return np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
+def log_count_ratio(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean: float) -> np.ndarray:
+    """How much likelier buckets are in toxic texts, from the texts of each class that have them.
+
+    The last two are the sums over all buckets, of which the arrays may hold only some.
+    """
+    smoothed = SMOOTHING * (1 << BUCKET_BITS)
+    return np.log((toxic + SMOOTHING) / (all_toxic + smoothed)) - np.log((clean + SMOOTHING) / (all_clean + smoothed))
 
 
 def choose(toxic: np.ndarray, clean: np.ndarray, toxic_texts: float, clean_texts: float) -> np.ndarray:
@@ -135,9 +140,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = Non
                    rows: int = SAMPLE_ROWS) -> NgramModel:
     """A model of ``labels.toxic`` from at most ``rows`` distinct labelled texts.
 
-    Texts stay on the executors. The driver gets counts per bucket, and for each text of the
-    sample its similarity keys and the chosen buckets it has. Without texts of both classes
-    the score is constant.
+    Texts stay on the executors, and so do the counts of most buckets. The driver gets the best
+    buckets of each range, and for each text of the sample its similarity keys and the chosen
+    buckets it has. Without texts of both classes the score is constant.
     """
     sample = distinct_labelled_sample(docs, labels, "toxic", rows, keep) \
         .repartition(COUNTING_TASKS, "text_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -162,14 +167,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = Non
         for batch in batches:
             for text, label, weight in zip(batch["text"], batch["label"], weights[batch["text_id"]]):
                 counts[label, np.unique(ngram_buckets(text))] += weight
-        yield pd.DataFrame({"clean": [counts[0].tobytes()], "toxic": [counts[1].tobytes()]})
+        clean, toxic = ([part.tobytes() for part in np.split(c, BUCKET_RANGES)] for c in counts)
+        yield pd.DataFrame({"range": range(BUCKET_RANGES), "clean": clean, "toxic": toxic})
+
+    clean_texts, toxic_texts = np.bincount(texts["label"], weights, 2).tolist()
+
+    def best(parts: pd.DataFrame) -> pd.DataFrame:
+        clean, toxic = (sum(np.frombuffer(p, np.float32).astype(float) for p in parts[c]) for c in ("clean", "toxic"))
+        found = choose(toxic, clean, toxic_texts, clean_texts)
+        return pd.DataFrame({"bucket": found + int(parts["range"].iloc[0]) * len(clean), "clean": clean[found],
+                             "toxic": toxic[found], "all_clean": clean.sum(), "all_toxic": toxic.sum()})
 
-    clean, toxic = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
-    for part in sample.coalesce(COUNTING_TASKS).mapInPandas(counted, "clean binary, toxic binary").toLocalIterator():
-        clean += np.frombuffer(part["clean"], np.float32)
-        toxic += np.frombuffer(part["toxic"], np.float32)
-    of_label = np.bincount(texts["label"], weights, 2)
-    ratio, chosen = log_count_ratio(toxic, clean), choose(toxic, clean, of_label[1], of_label[0])
+    buckets = sample.coalesce(COUNTING_TASKS).mapInPandas(counted, "range int, clean binary, toxic binary") \
+        .groupBy("range").applyInPandas(best, "bucket int, clean double, toxic double, all_clean double, all_toxic double") \
+        .toPandas().sort_values("bucket", ignore_index=True)
+    sums = buckets.groupby(buckets["bucket"] // ((1 << BUCKET_BITS) // BUCKET_RANGES)).first().sum()
+    buckets = buckets.iloc[choose(buckets["toxic"].to_numpy(), buckets["clean"].to_numpy(), toxic_texts, clean_texts)]
+    chosen = buckets["bucket"].to_numpy()
+    ratio = log_count_ratio(buckets["toxic"].to_numpy(), buckets["clean"].to_numpy(), sums["all_toxic"], sums["all_clean"])
 
     place = np.full(1 << BUCKET_BITS, -1, np.int16)
     place[chosen] = np.arange(len(chosen))
@@ -184,8 +199,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = Non
     lengths = found["found"].str.len().to_numpy(np.int64) // 2
     places = np.frombuffer(b"".join(found.pop("found")), np.int16)
     weight = np.zeros(1 << BUCKET_BITS, np.float32)
-    fitted, bias = fit(places, lengths, found["label"].to_numpy(float), weights[found["text_id"]].to_numpy(), ratio[chosen])
-    weight[chosen] = fitted * ratio[chosen]
+    fitted, bias = fit(places, lengths, found["label"].to_numpy(float), weights[found["text_id"]].to_numpy(), ratio)
+    weight[chosen] = fitted * ratio
     return NgramModel(weight, bias)
 
 

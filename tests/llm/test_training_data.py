@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm import bpe, chat_format, exact_dedup, near_dedup, neighbours, packing, quality_model
 from rollbook.llm import sharding, toxicity, url_filter
+from rollbook.llm.components import connected_components
 
 DOCS = "doc_id long, text string, digest string"
 # Made up for the tests: repeated rows, nulls, empty and blank texts, and a long one.
@@ -166,6 +167,40 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, None: None}
 
 
+def test_components_go_on_from_those_known(spark):
+    chain = [(i, i + 1) for i in range(20)] + [(40, 30)]
+    known = connected_components(spark.createDataFrame(chain, "a long, b long"))
+    assert {r.node: r.label for r in known.collect()} == {**dict.fromkeys(range(21), 0), 30: 30, 40: 30}
+    more = connected_components(spark.createDataFrame([(40, 20), (51, 50)], "a long, b long"), known)
+    assert {r.node: r.label for r in more.collect()} == {**dict.fromkeys([*range(21), 30, 40], 0), 50: 50, 51: 50}
+    none = spark.createDataFrame([], "a long, b long")
+    assert connected_components(none).isEmpty()
+
+
+def test_training_for_toxicity_sends_few_counts_to_the_driver(spark, monkeypatch):
+    # Made up for the test: "grumble" marks the toxic texts.
+    rows = [(i, f"w{i} w{i % 7} some words" + " grumble" * (i % 2)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sent, kind = [], type(docs)
+    to_pandas, to_iterator = kind.toPandas, kind.toLocalIterator
+
+    def all_rows(frame):
+        found = to_pandas(frame)
+        sent.append(found.memory_usage(deep=True).sum())
+        return found
+
+    def each_row(frame, *args):
+        for row in to_iterator(frame, *args):
+            sent.append(sum(len(value) for value in row if isinstance(value, (bytes, bytearray))))
+            yield row
+
+    monkeypatch.setattr(kind, "toPandas", all_rows)
+    monkeypatch.setattr(kind, "toLocalIterator", each_row)
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert model.score("w1 grumble") > 0.5 > model.score("w1 words")
+    assert sum(sent) < 4_000_000
+
+
 def test_models_learn_and_score_empty_texts(spark):
     # Made up for the test: "grumble" marks the toxic texts, repetition the bad ones.
     rows = [(i, " ".join(f"w{(i * j) % 97}" for j in range(40)) + " grumble" * (i % 2)) for i in range(200)]
