@@ -24,7 +24,10 @@ def running_sum(rows: DataFrame, keys: Sequence[str], block: Column, order: Sequ
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     earlier = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut.groupBy(*keys, "_block").agg(F.sum("_value").alias("_sum")).select(
+    # looking at whole rows makes both sides shuffle the same columns, so Spark reads and shuffles them once
+    whole = F.max(F.xxhash64(*rows.columns))
+    starts = cut.groupBy(*keys, "_block").agg(F.sum("_value").alias("_sum"), whole.alias("_whole")) \
+        .where("_whole IS NOT NULL").select(
         *[F.col(k).alias(f"_of_{k}") for k in (*keys, "_block")],
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
     same = F.lit(True)

@@ -153,6 +153,7 @@ def build_running_presence_count(attendance: DataFrame, sessions: DataFrame, clo
     """
     marks = build_marks(attendance, lookback_sessions(sessions, clock, lag_days, lookback_days))
     in_groups = marks.join(anchor_day_groups(sessions, clock, lag_days), "group_id", "left_semi") \
+        .where("student_id IS NOT NULL") \
         .select("id", "group_id", "student_id", "status", "date_attendance")
     counted = running_sum(in_groups, ["group_id", "student_id"], block=-F.floor(F.col("id") / span),
                           order=[F.col("id").desc()], value=F.when(is_presence(), 1).otherwise(0),
