@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column], value: Column,
-                name: str) -> DataFrame:
+                name: str, read_once: bool = False) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` over the rows of the same key up to each row.
 
     Rows that tie in ``order`` share their sum. ``block`` must never fall as ``order`` advances, and
     rows that tie must share it; how many blocks there are changes no result. Keys may be null.
+    ``read_once`` lets the blocks' sums share the shuffle of the whole rows, for ``rows`` that are
+    costly to read; otherwise they are read again with fewer columns.
     """
     cut = rows.withColumns({"_block": block, "_value": value}).repartition(*keys, "_block")
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     earlier = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    # looking at whole rows makes both sides shuffle the same columns, so Spark reads and shuffles them once
-    whole = F.max(F.xxhash64(*rows.columns))
-    starts = cut.groupBy(*keys, "_block").agg(F.sum("_value").alias("_sum"), whole.alias("_whole")) \
-        .where("_whole IS NOT NULL").select(
+    sums = cut.groupBy(*keys, "_block").agg(F.sum("_value").alias("_sum"))
+    if read_once:  # a look at all columns keeps Spark from leaving some out of this side's shuffle
+        sums = cut.groupBy(*keys, "_block") \
+            .agg(F.sum("_value").alias("_sum"), F.max(F.xxhash64(*rows.columns)).alias("_seen")).where("_seen IS NOT NULL")
+    starts = sums.select(
         *[F.col(k).alias(f"_of_{k}") for k in (*keys, "_block")],
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
     same = F.lit(True)

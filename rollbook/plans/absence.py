@@ -157,7 +157,7 @@ def build_running_presence_count(attendance: DataFrame, sessions: DataFrame, clo
         .select("id", "group_id", "student_id", "status", "date_attendance")
     counted = running_sum(in_groups, ["group_id", "student_id"], block=-F.floor(F.col("id") / span),
                           order=[F.col("id").desc()], value=F.when(is_presence(), 1).otherwise(0),
-                          name="presences_after")
+                          name="presences_after", read_once=True)
     return with_anchor_students(counted, marks, clock, lag_days)
 
 
